@@ -91,3 +91,28 @@ def metric_rows(report: DataFrame) -> DataFrame:
     return wide.select("metric_date", F.expr(
         "stack(5, 'dau', dau, 'avg_watch_time_seconds', avg_watch_time_seconds, 'top_movies', top_movies,"
         " 'view_conversion', view_conversion, 'retention', retention) AS (metric_name, value)"))
+
+
+TOP_LIST_TYPE = "array<struct<movie_id:string,views:bigint>>"
+
+
+def metrics_wide(metrics: DataFrame) -> DataFrame:
+    """The long metrics table as one typed row per metric_date, the form a dashboard reads.
+
+    A metric missing for a day gives nulls in its columns (not zeros);
+    last_computed_at is the latest computed_at of the day's rows.
+    """
+    v = F.try_parse_json(F.col("value"))
+
+    def pick(name: str, expr):
+        return F.max(F.when(F.col("metric_name") == F.lit(name), expr))
+
+    top = F.from_json(F.col("value"), TOP_LIST_TYPE)
+    return metrics.groupBy("metric_date").agg(
+        pick("dau", F.try_variant_get(v, "$", "double")).alias("dau"),
+        pick("avg_watch_time_seconds", F.try_variant_get(v, "$", "double")).alias("avg_watch_time_seconds"),
+        pick("view_conversion", F.try_variant_get(v, "$", "double")).alias("view_conversion"),
+        pick("retention", F.try_variant_get(v, "$.d1", "double")).alias("retention_d1"),
+        pick("retention", F.try_variant_get(v, "$.d7", "double")).alias("retention_d7"),
+        pick("top_movies", top_list_text(top)).alias("top_movies"),
+        F.max("computed_at").alias("last_computed_at"))
