@@ -47,6 +47,9 @@ def events_for_report(events: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     for first, last in runs:
         part = within_days(F.col("timestamp"), first, last)
         cond = part if cond is None else (cond | part)
+    if "date" in events.columns:
+        # A day-partitioned table: the same restriction on the partition column prunes directories.
+        cond = cond & F.col("date").isin(*needed)
     return events.where(cond)
 
 
