@@ -41,7 +41,8 @@ class StateStore:
         for name, df in states.items():
             cols = [f.name for f in STATE_SCHEMAS[name].fields]
             out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).select(*cols)
-            write_partitioned(out, self.path(name), ["date", "batch_id"])
+            # States are small (days x keys); one task per day writes one file per partition.
+            write_partitioned(out.repartition("date"), self.path(name), ["date", "batch_id"])
 
     def write_events_batch(self, events: DataFrame, batch_id: int) -> None:
         self.write_batch(rollups.all_states(events), batch_id)
