@@ -66,12 +66,20 @@ def retention_curve(events: DataFrame, max_offset: int = 28) -> DataFrame:
     return retention_table(cohort_members(events), list(range(1, max_offset + 1)))
 
 
+def retained_wide(cohort: DataFrame) -> DataFrame:
+    """(date, retained_d1, retained_d7) for cohort days with anyone retained at day 1 or 7."""
+    hits = retained_counts(cohort, [1, 7])
+    return (hits.groupBy("date")
+            .agg(F.sum(F.when(F.col("offset_days") == 1, F.col("retained"))).alias("retained_d1"),
+                 F.sum(F.when(F.col("offset_days") == 7, F.col("retained"))).alias("retained_d7")))
+
+
 def retention_wide(cohort: DataFrame) -> DataFrame:
     """(date, d1, d7) for every non-empty cohort day."""
-    table = retention_table(cohort, [1, 7])
-    return (table.groupBy("date")
-            .agg(F.max(F.when(F.col("offset_days") == 1, F.col("rate"))).alias("d1"),
-                 F.max(F.when(F.col("offset_days") == 7, F.col("rate"))).alias("d7")))
+    sizes = cohort.groupBy("date").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (sizes.join(retained_wide(cohort), "date", "left")
+            .select("date", ratio(F.col("retained_d1"), F.col("cohort_size")).alias("d1"),
+                    ratio(F.col("retained_d7"), F.col("cohort_size")).alias("d7")))
 
 
 def retention(events: DataFrame) -> DataFrame:

@@ -122,21 +122,27 @@ def top_lists(ranked: DataFrame) -> DataFrame:
                                                                      x["views"].alias("views"))).alias("top")))
 
 
-def daily_totals(events: DataFrame) -> DataFrame:
-    """processed, dau, watch-time sum/count and start/finish counts per day, in one pass.
+def per_user_day(events: DataFrame) -> DataFrame:
+    """One row per (date, user_id) with the user's row, start and finish counts and finish progress.
 
-    A first aggregation per (day, user) gives the distinct-user count for free
-    at the second level, so the report needs no separate distinct aggregate.
+    This is the report's only wide aggregation over raw events: distinct
+    users, processed counts, watch time, conversion and the cohorts of
+    starters all derive from it.
     """
-    per_user = (with_day(events).groupBy("date", "user_id")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.count_if(is_start()).alias("starts"),
-                     F.count_if(is_finish()).alias("finishes"),
-                     F.sum(finish_progress()).alias("psum"),
-                     F.count(finish_progress()).alias("pcount")))
+    return (with_day(events).groupBy("date", "user_id")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count_if(is_start()).alias("starts"),
+                 F.count_if(is_finish()).alias("finishes"),
+                 F.sum(finish_progress()).alias("psum"),
+                 F.count(finish_progress()).alias("pcount")))
+
+
+def daily_totals(per_user: DataFrame) -> DataFrame:
+    """processed, dau, cohort size, watch-time sum/count and start/finish counts per day."""
     return (per_user.groupBy("date")
             .agg(F.sum("n").alias("processed"),
                  F.count(F.lit(1)).cast("double").alias("dau"),
+                 F.count_if(F.col("starts") > 0).alias("cohort_size"),
                  F.sum("starts").alias("starts"),
                  F.sum("finishes").alias("finishes"),
                  F.sum("psum").alias("progress_sum"),

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from ..functions.timeexpr import within_days
 from ..functions.values import json_number, ratio, retention_json, top_list_json, top_list_text
-from .cohorts import cohort_members, retention_wide
-from .daily import daily_totals, rank_top, movie_views, top_lists, with_day
+from .cohorts import retained_wide
+from .daily import daily_totals, movie_views, per_user_day, rank_top, top_lists, with_day
 
 RETENTION_OFFSETS = (1, 7)
 
@@ -56,22 +56,25 @@ def events_for_report(events: DataFrame, days: Iterable[dt.date]) -> DataFrame:
 def daily_report(events: DataFrame, report_days: DataFrame | None = None, k: int = 10) -> DataFrame:
     """All daily figures, one row per report day (default: every day with events)."""
     events = with_day(events)
-    if report_days is None:
-        report_days = events.select("date").distinct()
-    totals = daily_totals(events)
-    keep = retention_wide(cohort_members(events))
+    per_user = per_user_day(events)
+    totals = daily_totals(per_user)
+    # The cohort reuses the per-(day, user) aggregate: no second scan or shuffle of raw events.
+    cohort = per_user.where(F.col("starts") > 0).select("date", "user_id")
+    kept = retained_wide(cohort)
     top = top_lists(rank_top(movie_views(events), k))
-    out = (report_days.join(totals, "date", "left")
-           .join(keep, "date", "left")
-           .join(top, "date", "left"))
+    if report_days is None:
+        out = totals
+    else:
+        out = report_days.join(totals, "date", "left")
+    out = out.join(kept, "date", "left").join(top, "date", "left")
     return out.select(
         "date",
         F.coalesce("processed", F.lit(0)).cast("long").alias("processed"),
         F.coalesce("dau", F.lit(0.0)).alias("dau"),
         ratio(F.col("progress_sum"), F.col("progress_count")).alias("avg_watch_time_seconds"),
         ratio(F.col("finishes"), F.col("starts")).alias("view_conversion"),
-        F.coalesce("d1", F.lit(0.0)).alias("retention_d1"),
-        F.coalesce("d7", F.lit(0.0)).alias("retention_d7"),
+        ratio(F.col("retained_d1"), F.col("cohort_size")).alias("retention_d1"),
+        ratio(F.col("retained_d7"), F.col("cohort_size")).alias("retention_d7"),
         F.coalesce("top", F.array().cast("array<struct<movie_id:string,views:bigint>>")).alias("top"),
     )
 
