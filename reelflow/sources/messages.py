@@ -19,40 +19,51 @@ from .tables import write_partitioned
 WIRE_STRINGS = ["event_id", "user_id", "movie_id", "session_id", "timestamp"]
 
 
-def _wire_fields_from_json(v: Column, required_strings: list[str]) -> tuple[dict[str, Column], Column]:
-    """Typed wire fields and the first problem found, from a parsed VARIANT object."""
-    fields: dict[str, Column] = {}
-    checks: list[tuple[Column, str]] = [(~J.is_object(v), "malformed json or not an object")]
-    for name in required_strings:
-        checks.append((~J.is_string(v, name), f"{name} missing or not a string"))
-        fields[name] = J.string_value(v, name)
+def check_wire_json(parsed: DataFrame, v_col: str, required_strings: list[str], keep: list[str]) -> DataFrame:
+    """Typed wire fields and ``reason`` (null when good) from a parsed VARIANT column.
+
+    Each field's JSON kind and value are first materialized as plain columns,
+    so the reason is a cheap expression over them; filtering on the reason
+    then does not repeat the JSON work.
+    """
+    v = F.col(v_col)
+    kinds = {name: J.kind(v, name).alias(f"_k_{name}")
+             for name in required_strings + ["event_type", "device_type", "progress_seconds"]}
+    progress_ok, progress = J.progress_value(v)
+    step = parsed.select(*keep, J.is_object(v).alias("_obj"), *kinds.values(),
+                         *[F.variant_get(v, f"$.{n}", "string").alias(f"_s_{n}")
+                           for n in required_strings + ["event_type", "device_type"]],
+                         progress_ok.alias("_p_ok"), progress.alias("progress_seconds"))
+
+    def is_str(name):
+        return F.coalesce(F.col(f"_k_{name}") == F.lit("STRING"), F.lit(False))
+
+    checks = [(~F.col("_obj"), "malformed json or not an object")]
+    checks += [(~is_str(n), f"{n} missing or not a string") for n in required_strings]
     for name, symbols in (("event_type", S.EVENT_TYPES), ("device_type", S.DEVICE_TYPES)):
-        value = J.string_value(v, name)
-        checks.append((~F.coalesce(value.isin(*symbols), F.lit(False)), f"{name} missing or not a member"))
-        fields[name] = value
-    ok, progress = J.progress_value(v)
-    checks.append((~ok, "progress_seconds not a 32-bit integer"))
-    fields["progress_seconds"] = progress
+        member = is_str(name) & F.coalesce(F.col(f"_s_{name}").isin(*symbols), F.lit(False))
+        checks.append((~member, f"{name} missing or not a member"))
+    checks.append((~F.col("_p_ok"), "progress_seconds not a 32-bit integer"))
     reason = F.when(checks[0][0], F.lit(checks[0][1]))
     for cond, text in checks[1:]:
         reason = reason.when(cond, F.lit(text))
-    return fields, reason
+    fields = [F.col(f"_s_{n}").alias(n) for n in required_strings + ["event_type", "device_type"]]
+    return step.select(*keep, *fields, "progress_seconds", reason.alias("reason"))
 
 
 def classify_json_messages(messages: DataFrame) -> DataFrame:
-    """(topic_partition, msg_offset, arrived_at, <wire fields>, reason) for every JSON message.
+    """(topic_partition, msg_offset, arrived_at, msg_value, <wire fields>, reason) for every JSON message.
 
     Good: the trimmed text is one JSON object, the five id/time fields are JSON
     strings, both enums are exact members, and progress is absent, null, or a
     32-bit integer given as a number or as text.  Unknown fields are ignored.
-    The time text is not checked here (see ``normalize_wire_time``).
+    The time text is not checked here (see ``normalize_wire_time``).  Field
+    values are only meaningful on good rows.
     """
-    parsed = messages.select("topic_partition", "msg_offset", "arrived_at", "msg_value",
-                             J.parse_object(F.col("msg_value")).alias("_v"))
-    fields, reason = _wire_fields_from_json(F.col("_v"), WIRE_STRINGS)
-    out = parsed.select("topic_partition", "msg_offset", "arrived_at", "msg_value",
-                        *[fields[c].alias(c) for c in S.EVENT_COLUMNS], reason.alias("reason"))
-    return out.withColumns({c: F.when(F.col("reason").isNull(), F.col(c)) for c in S.EVENT_COLUMNS})
+    keep = ["topic_partition", "msg_offset", "arrived_at", "msg_value"]
+    parsed = messages.select(*keep, J.parse_object(F.col("msg_value")).alias("_v"))
+    checked = check_wire_json(parsed, "_v", WIRE_STRINGS, keep)
+    return checked.select(*keep, *S.EVENT_COLUMNS, "reason")
 
 
 def classify_avro_messages(messages: DataFrame, schema_id: int = S.WIRE_SCHEMA_ID) -> DataFrame:
@@ -77,12 +88,24 @@ def normalize_wire_time(decoded: DataFrame) -> DataFrame:
             .drop("_ts"))
 
 
+def rows_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` for which ``cond`` holds, split off by a generator instead of a filter.
+
+    A filter on ``reason`` would be pushed below the projections that compute
+    it, with every reference to a checked field replaced by the JSON work
+    behind it, so each message would be parsed many times.  Exploding a
+    one-element array keeps the checks in the projection, where common
+    subexpressions are evaluated once per row.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in df.columns])))))
+
+
 def good(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull())
+    return rows_where(classified, F.col("reason").isNull())
 
 
 def rejected(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull())
+    return rows_where(classified, F.col("reason").isNotNull())
 
 
 def stored_events(normalized: DataFrame) -> DataFrame:

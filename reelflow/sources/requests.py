@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import jsonchecks as J
 from ..functions.timeexpr import utc_day, utc_iso_text
-from .messages import _wire_fields_from_json
+from .messages import check_wire_json
 
 REQUEST_STRINGS = ["user_id", "movie_id", "session_id"]
 
@@ -28,12 +28,9 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     check is a window over (batch_no, request_id when batch_no is null), so a
     single request forms its own group and batches stay small groups.
     """
-    parsed = requests.select("request_id", "batch_no", "batch_pos", "received_at", "body",
-                             J.parse_object(F.col("body")).alias("_v"))
-    fields, reason = _wire_fields_from_json(F.col("_v"), REQUEST_STRINGS)
-    cols = ["user_id", "movie_id", "event_type", "device_type", "session_id", "progress_seconds"]
-    out = parsed.select("request_id", "batch_no", "batch_pos", "received_at", "body",
-                        *[fields[c].alias(c) for c in cols], reason.alias("reason"))
+    keep = ["request_id", "batch_no", "batch_pos", "received_at", "body"]
+    parsed = requests.select(*keep, J.parse_object(F.col("body")).alias("_v"))
+    out = check_wire_json(parsed, "_v", REQUEST_STRINGS, keep)
     out = out.withColumn("valid", F.col("reason").isNull())
     group = Window.partitionBy(F.col("batch_no"), F.when(F.col("batch_no").isNull(), F.col("request_id")))
     return out.withColumn("accepted", F.min(F.col("valid").cast("int")).over(group) == 1)

@@ -75,7 +75,8 @@ def test_json_message_checks(spark):
             (0, 4, base.replace('"u\\u00e9"', "null") + "}"), (0, 5, None), (0, 6, base.replace("\\u00e9", "é") + "}")]
     df = spark.createDataFrame(rows, "topic_partition int, msg_offset bigint, msg_value string") \
         .withColumn("arrived_at", F.current_timestamp())
-    got = {r["msg_offset"]: (r["reason"] is None, r["user_id"]) for r in M.classify_json_messages(df).collect()}
+    got = {r["msg_offset"]: (r["reason"] is None, r["user_id"] if r["reason"] is None else None)
+           for r in M.classify_json_messages(df).collect()}
     assert got == {1: (True, "ué"), 2: (False, None), 3: (False, None), 4: (False, None), 5: (False, None),
                    6: (True, "ué")}
 
