@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import ratio
-from .daily import is_start, user_sketch_key, with_day
+from .daily import SKETCH_LG_K, is_start, per_user_day, user_sketch_key, with_day
 
 
 def cohort_members(events: DataFrame) -> DataFrame:
@@ -28,9 +28,12 @@ def cohort_size(events: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("cohort_size")))
 
 
-def cohort_size_approx(events: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Estimated distinct starters per day from a Theta sketch (about 1.6% standard error at lg_k 12,
-    exact while a day has fewer than 2^lg_k starters)."""
+def cohort_size_approx(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct starters per day from a Theta sketch.
+
+    At lg_k 16 the sketch is exact up to 65,536 starters and has about 0.4%
+    relative standard error beyond, so a 2% bound is five standard errors.
+    """
     return (with_day(events).where(is_start()).groupBy("date")
             .agg(F.theta_sketch_estimate(F.theta_sketch_agg(user_sketch_key(F.col("user_id")), lg_k))
                  .cast("double").alias("cohort_size")))
@@ -74,18 +77,15 @@ def retained_wide(cohort: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("offset_days") == 7, F.col("retained"))).alias("retained_d7")))
 
 
-def retention_wide(cohort: DataFrame) -> DataFrame:
-    """(date, d1, d7) for every non-empty cohort day."""
-    sizes = cohort.groupBy("date").agg(F.count(F.lit(1)).alias("cohort_size"))
+def retention(events: DataFrame) -> DataFrame:
+    """d1 and d7 for every day with any event; 0.0 when the cohort is empty.
+
+    Days, cohort sizes and cohort members all come from one per-(day, user)
+    aggregate of the events.
+    """
+    per_user = per_user_day(events)
+    sizes = per_user.groupBy("date").agg(F.count_if(F.col("starts") > 0).alias("cohort_size"))
+    cohort = per_user.where(F.col("starts") > 0).select("date", "user_id")
     return (sizes.join(retained_wide(cohort), "date", "left")
             .select("date", ratio(F.col("retained_d1"), F.col("cohort_size")).alias("d1"),
                     ratio(F.col("retained_d7"), F.col("cohort_size")).alias("d7")))
-
-
-def retention(events: DataFrame) -> DataFrame:
-    """d1 and d7 for every day with any event; 0.0 when the cohort is empty."""
-    events = with_day(events)
-    days = events.select("date").distinct()
-    wide = retention_wide(cohort_members(events))
-    return (days.join(wide, "date", "left")
-            .select("date", F.coalesce("d1", F.lit(0.0)).alias("d1"), F.coalesce("d7", F.lit(0.0)).alias("d7")))

@@ -42,7 +42,7 @@ def table_schemas() -> dict:
 
 def table_partitions(name: str) -> list[str]:
     if name == "daily_metrics":
-        return ["metric_date", "metric_name"]
+        return ["metric_date"]
     if name == "view_events":
         return ["date"]
     return ["date", "batch_id"]

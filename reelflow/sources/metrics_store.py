@@ -1,10 +1,10 @@
 """The metrics table, keyed by (metric_date, metric_name), and its upsert.
 
-Parquet has no MERGE, so the table is partitioned by both key columns and an
-upsert is a dynamic partition overwrite: exactly the keys written are
-replaced, every other key keeps its row.  Partitioning by the date alone
-would make writing one metric delete the other four of that day.  The table
-holds five rows per day, so one small file per key is cheap.
+Parquet has no MERGE, so the table is partitioned by metric_date and an
+upsert rewrites only the days it touches: for each such day the new rows
+are the updates plus the day's existing rows whose keys are not updated,
+and a dynamic partition overwrite replaces just those days.  Other days are
+not read or written, and other metrics of a touched day keep their rows.
 
 For a relational database, ``jdbc_upsert`` writes the rows to a staging table
 with Spark's JDBC writer and merges them with one statement.
@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from ..session import enable_checkpoints
 from .tables import path_exists, read_table, write_partitioned
 
 KEY = ["metric_date", "metric_name"]
+PARTITION = ["metric_date"]
+COLUMNS = [f.name for f in S.METRICS.fields]
 
 
 class DuplicateKeyError(ValueError):
@@ -57,13 +60,13 @@ class MetricsTable:
         return path_exists(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path, S.METRICS).select(*[f.name for f in S.METRICS.fields])
+        return read_table(spark, self.path, S.METRICS).select(*COLUMNS)
 
     def seed(self, spark: SparkSession, rows: DataFrame) -> bool:
         """Create the table from existing rows when it is absent; returns whether it was created."""
         if self.exists(spark):
             return False
-        write_partitioned(rows.select(*[f.name for f in S.METRICS.fields]), self.path, KEY)
+        write_partitioned(rows.select(*COLUMNS).repartition(*PARTITION), self.path, PARTITION)
         return True
 
     def upsert(self, updates: DataFrame, computed_at: dt.datetime | None = None, attempts: int = 3,
@@ -76,8 +79,16 @@ class MetricsTable:
         """
         computed_at = computed_at or dt.datetime.now(dt.timezone.utc)
         check_unique_keys(updates)
-        rows = updates.select(*KEY, "value", F.lit(computed_at).cast("timestamp").alias("computed_at"))
-        with_retries(lambda: write_partitioned(rows, self.path, KEY), attempts, first_wait)
+        spark = updates.sparkSession
+        enable_checkpoints(spark)
+        stamped = updates.select(*KEY, "value", F.lit(computed_at).cast("timestamp").alias("computed_at"))
+        days = stamped.select("metric_date").distinct()
+        kept = (self.read(spark).join(days, "metric_date", "left_semi")
+                .join(stamped.select(*KEY), KEY, "left_anti"))
+        # Pin the merged days (a few rows per day) before their partitions are replaced.
+        merged = kept.unionByName(stamped).checkpoint(eager=True)
+        with_retries(lambda: write_partitioned(merged.repartition(*PARTITION), self.path, PARTITION),
+                     attempts, first_wait)
         return computed_at
 
 
