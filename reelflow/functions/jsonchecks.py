@@ -33,14 +33,6 @@ def kind(v: Column, name: str) -> Column:
     return F.schema_of_variant(field(v, name))
 
 
-def is_string(v: Column, name: str) -> Column:
-    return F.coalesce(kind(v, name) == F.lit("STRING"), F.lit(False))
-
-
-def string_value(v: Column, name: str) -> Column:
-    return F.when(is_string(v, name), F.variant_get(v, f"$.{name}", "string"))
-
-
 def _in_int32(x: Column) -> Column:
     return x.between(INT32_MIN, INT32_MAX)
 

@@ -22,8 +22,12 @@ from ..streaming.ingest import classify
 
 
 def _span(events: DataFrame) -> tuple[dt.datetime, dt.datetime]:
-    row = events.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    return row["lo"], row["hi"]
+    """Earliest and latest event time as UTC datetimes (epoch seconds are taken in Spark,
+    so the Python process time zone does not matter)."""
+    row = events.agg(F.unix_seconds(F.min("timestamp")).alias("lo"),
+                     F.unix_seconds(F.max("timestamp")).alias("hi")).first()
+    return (dt.datetime.fromtimestamp(row["lo"], dt.timezone.utc),
+            dt.datetime.fromtimestamp(row["hi"], dt.timezone.utc))
 
 
 def synthetic_sessions(spark: SparkSession, source_dir: str, users: int = 3, sessions_per_user: int = 2,

@@ -14,7 +14,6 @@ from .. import schemas as S
 from ..sources import messages as M
 from ..sources.event_table import EventTable
 from ..sources.states import StateStore
-from ..sources.tables import read_source
 from ..session import new_run_dir
 from ..streaming import rollups as SR
 from ..streaming.ingest import IngestTables, classify, start_ingest
@@ -79,7 +78,3 @@ def stream_refresh_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = _stream(spark, source_dir, "view_events", S.STORED_EVENT)
     start_refresh(spark, stream, events, metrics, f"{root}/checkpoint").awaitTermination()
     return metrics.read(spark)
-
-
-def read_view_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_dir, "view_events")

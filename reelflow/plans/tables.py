@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators import report
+from ..functions.timeexpr import utc_day
 from ..operators.daily import with_day
 from ..session import enable_checkpoints, new_run_dir
 from ..sources.event_table import EventTable
@@ -131,9 +132,7 @@ def refresh_yesterday(spark: SparkSession, source_dir: str, as_of: dt.date | Non
     table = seeded_metrics_table(spark, source_dir)
     events = read_source(spark, source_dir, "view_events")
     if as_of is None:
-        newest = events.agg(F.max("timestamp")).first()[0]
-        as_of = (newest.astimezone(dt.timezone.utc).date() if newest.tzinfo else newest.date()) \
-            + dt.timedelta(days=1)
+        as_of = events.agg(utc_day(F.max("timestamp"))).first()[0] + dt.timedelta(days=1)
     target = as_of - dt.timedelta(days=1)
     summary = refresh(spark, events, table, [target]).collect()
     processed = summary[0]["processed"] if summary else 0

@@ -7,6 +7,7 @@ shared storage every executor can reach; tests set it to a scratch folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,15 +45,17 @@ def build_session(master: str | None = None, app_name: str = "reelflow",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide work folder (``spark.checkpoint.dir``).
 
-    Raises when it is not set: writing jobs must not fall back to a folder that
-    only one machine can see.
+    When it is unset, a local-mode session (one machine, as in tests) gets a
+    fresh scratch folder; any other session raises, because writing jobs must
+    not fall back to a folder that only one machine can see.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage before running jobs that write")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage before running jobs that write")
+        path = tempfile.mkdtemp(prefix="reelflow-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, path)
     return path.rstrip("/")
 
 
