@@ -46,7 +46,7 @@ def table_partitions(name: str) -> list[str]:
         return ["metric_date"]
     if name == "view_events":
         return ["date"]
-    return ["date", "batch_id"]
+    return ["batch_id"]
 
 
 def init_tables(spark: SparkSession, locations: dict[str, str]) -> DataFrame:

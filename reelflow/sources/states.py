@@ -1,10 +1,13 @@
 """The rollup-state tables on disk.
 
-Each state table is a Parquet folder partitioned by ``date`` and
-``batch_id``.  A micro-batch (or a batch load) writes its states under its
-own batch id with dynamic partition overwrite, so replaying a batch replaces
-exactly what that batch wrote before, and other batches stay untouched.
-Compacted copies are partitioned by ``date`` only and live in a new folder.
+Each state table is a Parquet folder partitioned by ``batch_id``.  A
+micro-batch (or a batch load) writes its states under its own batch id with
+dynamic partition overwrite, so replaying a batch replaces exactly what that
+batch wrote before, and other batches stay untouched.  Inside a batch the
+rows are clustered by day, so a day filter skips row groups by their
+statistics; a batch that touches 25 days still writes one or two files per
+table rather than one per day.  Compacted copies are partitioned by ``date``
+and live in a new folder.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from .. import schemas as S
 from ..operators import rollups
 from .tables import read_table, write_partitioned
 
+STATE_PARTITIONS = ["batch_id"]
+
 STATE_SCHEMAS: dict[str, T.StructType] = {
     "movie_view_states": S.MOVIE_VIEW_STATE,
     "type_count_states": S.TYPE_COUNT_STATE,
@@ -41,8 +46,8 @@ class StateStore:
         for name, df in states.items():
             cols = [f.name for f in STATE_SCHEMAS[name].fields]
             out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).select(*cols)
-            # States are small (days x keys); one task per day writes one file per partition.
-            write_partitioned(out.repartition("date"), self.path(name), ["date", "batch_id"])
+            write_partitioned(out.repartition("date").sortWithinPartitions("date"), self.path(name),
+                              STATE_PARTITIONS)
 
     def write_events_batch(self, events: DataFrame, batch_id: int) -> None:
         self.write_batch(rollups.all_states(events), batch_id)

@@ -73,8 +73,10 @@ def classify(messages: DataFrame, fmt: str) -> DataFrame:
 
 
 def write_user_sets(events: DataFrame, path: str, batch_id: int) -> None:
+    """Distinct (date, user_id) of one batch under its batch id, clustered by day and user."""
     out = rollups.user_set_state(events).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-    write_partitioned(out.select("batch_id", "date", "user_id"), path, ["date", "batch_id"])
+    write_partitioned(out.select("batch_id", "date", "user_id").sortWithinPartitions("date", "user_id"),
+                      path, ["batch_id"])
 
 
 def ingest_batch(messages: DataFrame, batch_id: int, fmt: str, tables: IngestTables,
