@@ -6,8 +6,8 @@ enum as the zig-zag varint of its index, and the nullable int as the union
 branch (0 null, 1 int) followed by the zig-zag varint of the value.  A message
 is byte 0, the 4-byte big-endian schema id, then the body.
 
-Encoding is built from JVM built-ins (hex, bit operations, unhex) and runs
-inside whole-stage codegen.  Decoding is an Arrow-batched step (see below).
+Encoding is built from JVM built-ins (bit operations, binary concatenation)
+and runs inside whole-stage codegen.  Decoding is an Arrow-batched step (see below).
 """
 
 from __future__ import annotations
@@ -54,9 +54,14 @@ def varint_hex(zz: Column) -> Column:
     return F.concat(*parts)
 
 
-def string_hex(s: Column) -> Column:
+def varint_bytes(zz: Column) -> Column:
+    return F.unhex(varint_hex(zz))
+
+
+def string_bytes(s: Column) -> Column:
+    """Avro string: varint byte length, then the UTF-8 bytes as they are."""
     raw = F.encode(s, "UTF-8")
-    return F.concat(varint_hex(zigzag(F.octet_length(raw))), F.hex(raw))
+    return F.concat(varint_bytes(zigzag(F.octet_length(raw))), raw)
 
 
 def enum_index(value: Column, symbols: list[str]) -> Column:
@@ -65,26 +70,31 @@ def enum_index(value: Column, symbols: list[str]) -> Column:
     return F.when(pos > 0, pos - 1)
 
 
-def nullable_int_hex(n: Column) -> Column:
-    return F.when(n.isNull(), F.lit("00")).otherwise(F.concat(F.lit("02"), varint_hex(zigzag(n))))
+def nullable_int_bytes(n: Column) -> Column:
+    return F.when(n.isNull(), F.lit(bytearray(b"\x00"))).otherwise(
+        F.concat(F.lit(bytearray(b"\x02")), varint_bytes(zigzag(n))))
 
 
-def header_hex(schema_id: int) -> str:
-    return "00" + f"{schema_id:08X}"
+def header_bytes(schema_id: int) -> bytes:
+    return b"\x00" + int(schema_id).to_bytes(4, "big")
 
 
 def encode_wire_event(cols: dict[str, Column], schema_id: int) -> Column:
-    """Framed Avro bytes of one wire event given its eight columns (timestamp as text)."""
-    parts = [F.lit(header_hex(schema_id))]
+    """Framed Avro bytes of one wire event given its eight columns (timestamp as text).
+
+    Parts are concatenated as binary: strings contribute their UTF-8 bytes
+    directly and only the short varints are built through hex text.
+    """
+    parts = [F.lit(bytearray(header_bytes(schema_id)))]
     for name, kind, symbols in WIRE_FIELDS:
         c = cols[name]
         if kind == "string":
-            parts.append(string_hex(c))
+            parts.append(string_bytes(c))
         elif kind == "enum":
-            parts.append(varint_hex(zigzag(enum_index(c, symbols))))
+            parts.append(varint_bytes(zigzag(enum_index(c, symbols))))
         else:
-            parts.append(nullable_int_hex(c))
-    return F.unhex(F.concat(*parts))
+            parts.append(nullable_int_bytes(c))
+    return F.concat(*parts)
 
 
 # ---- decoding ----------------------------------------------------------------------------------
