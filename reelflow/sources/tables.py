@@ -79,3 +79,26 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def register_views(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the source tables as temporary views for ad-hoc SQL.
+
+    ``view_events`` also gets a ``date`` column (its UTC day), so day filters
+    read naturally: ``spark.sql("SELECT ... FROM view_events WHERE date = :d", args={"d": day})``.
+    """
+    from ..operators.daily import with_day
+
+    registered = []
+    for name in names or list(SOURCE_SCHEMAS) + ["daily_metrics"]:
+        df = read_source(spark, source_dir, name)
+        if name == "view_events":
+            df = with_day(df)
+        df.createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+
+
+def adhoc_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
+    """Run ad-hoc SQL over registered views with bound (named) parameters, never string formatting."""
+    return spark.sql(query, args=args or {})

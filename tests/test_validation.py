@@ -97,3 +97,18 @@ def test_time_forms(spark):
         have = got[text]
         have = have.astimezone(dt.timezone.utc).replace(tzinfo=None) if have and have.tzinfo else have
         assert have == want, text
+
+
+def test_good_and_rejected_rows_are_the_whole_input(spark, sf_odd):
+    from reelflow.sources.tables import read_source
+    for name, classify in (("json_messages", M.classify_json_messages), ("topic_messages", M.classify_avro_messages)):
+        raw = read_source(spark, sf_odd, name)
+        c = M.normalize_wire_time(classify(raw))
+        assert M.good(c).count() + M.rejected(c).count() == raw.count()
+        keys = M.good(c).select("topic_partition", "msg_offset").union(
+            M.rejected(c).select("topic_partition", "msg_offset"))
+        assert keys.exceptAll(raw.select("topic_partition", "msg_offset")).count() == 0
+    requests = read_source(spark, sf_odd, "event_requests")
+    classified = R.classify_requests(requests)
+    assert classified.count() == requests.count()
+    assert R.rejection_rows(classified).count() + classified.where("accepted").count() == requests.count()
