@@ -40,13 +40,13 @@ def check_unique_keys(updates: DataFrame) -> None:
         raise DuplicateKeyError(f"duplicate metric key {row['metric_date']} {row['metric_name']} in one write")
 
 
-def with_retries(action, attempts: int = 3, first_wait: float = 1.0, sleep=time.sleep):
-    """Run ``action``; on failure wait 1 s, then 2 s, ... and try again, ``attempts`` times in all."""
-    for attempt in range(attempts):
+def with_retries(action, retries: int = 3, first_wait: float = 1.0, sleep=time.sleep):
+    """Run ``action``; after a failure wait 1 s, 2 s, 4 s, ... and retry, at most ``retries`` times."""
+    for attempt in range(retries + 1):
         try:
             return action()
         except Exception:
-            if attempt == attempts - 1:
+            if attempt == retries:
                 raise
             sleep(first_wait * (2 ** attempt))
     return None
@@ -69,7 +69,7 @@ class MetricsTable:
         write_partitioned(rows.select(*COLUMNS).repartition(*PARTITION), self.path, PARTITION)
         return True
 
-    def upsert(self, updates: DataFrame, computed_at: dt.datetime | None = None, attempts: int = 3,
+    def upsert(self, updates: DataFrame, computed_at: dt.datetime | None = None, retries: int = 3,
                first_wait: float = 1.0) -> dt.datetime:
         """Insert or replace (value, computed_at) for the keys in ``updates``.
 
@@ -88,7 +88,7 @@ class MetricsTable:
         # Pin the merged days (a few rows per day) before their partitions are replaced.
         merged = kept.unionByName(stamped).checkpoint(eager=True)
         with_retries(lambda: write_partitioned(merged.repartition(*PARTITION), self.path, PARTITION),
-                     attempts, first_wait)
+                     retries, first_wait)
         return computed_at
 
 
@@ -101,7 +101,7 @@ def merge_statement(table: str, staging: str) -> str:
 
 
 def jdbc_upsert(spark: SparkSession, updates: DataFrame, url: str, table: str, properties: dict,
-                attempts: int = 3, first_wait: float = 1.0) -> None:
+                retries: int = 3, first_wait: float = 1.0) -> None:
     """Upsert metric rows into a relational table through JDBC.
 
     Spark's JDBC writer has no upsert mode, so the rows are written to a
@@ -125,4 +125,4 @@ def jdbc_upsert(spark: SparkSession, updates: DataFrame, url: str, table: str, p
         finally:
             conn.close()
 
-    with_retries(run, attempts, first_wait)
+    with_retries(run, retries, first_wait)

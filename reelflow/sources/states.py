@@ -57,7 +57,7 @@ class StateStore:
 
 
 def compact_into(spark: SparkSession, movies: DataFrame, types: DataFrame, watch: DataFrame,
-                 target_root: str) -> dict[str, str]:
+                 target_root: str, sketches: DataFrame | None = None) -> dict[str, str]:
     """Fold per-batch states into one row per key and write them to a new folder.
 
     Inputs are only read.  The target is partitioned by date, so compacting
@@ -68,6 +68,8 @@ def compact_into(spark: SparkSession, movies: DataFrame, types: DataFrame, watch
         "type_count_states": rollups.compact_type_counts(types),
         "watch_time_states": rollups.compact_watch_time(watch),
     }
+    if sketches is not None:
+        out["user_sketch_states"] = rollups.compact_user_sketches(sketches)
     paths = {}
     for name, df in out.items():
         paths[name] = f"{target_root.rstrip('/')}/{name}"

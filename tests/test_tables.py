@@ -89,11 +89,25 @@ def test_retry_waits_then_succeeds():
             raise OSError("write failed")
         return "ok"
 
-    assert with_retries(flaky, attempts=3, first_wait=1.0, sleep=waits.append) == "ok"
+    assert with_retries(flaky, retries=3, first_wait=1.0, sleep=waits.append) == "ok"
     assert waits == [1.0, 2.0]
-    calls.clear()
+    waits.clear()
+    attempts = []
+
+    def down():
+        attempts.append(1)
+        raise OSError("down")
+
     with pytest.raises(OSError):
-        with_retries(lambda: (_ for _ in ()).throw(OSError("down")), attempts=3, sleep=waits.append)
+        with_retries(down, retries=3, sleep=waits.append)
+    assert len(attempts) == 4 and waits == [1.0, 2.0, 4.0]
+
+
+def test_merge_statement_upserts_on_the_key():
+    from reelflow.sources.metrics_store import merge_statement
+    sql = merge_statement("daily_metrics", "daily_metrics_staging")
+    assert "ON CONFLICT (metric_date, metric_name) DO UPDATE" in sql
+    assert "SET value = EXCLUDED.value, computed_at = EXCLUDED.computed_at" in sql
 
 
 def test_compaction_twice_changes_nothing(spark, sf_small):
@@ -139,3 +153,16 @@ def test_history_load_rerun_and_second_load(spark, sf_small):
     assert rows_of(all_rows) == rows_of(whole)
     merged = rollups.merge_movie_views(store.read(spark, "movie_view_states"))
     assert rows_of(merged) == rows_of(rollups.merge_movie_views(rollups.movie_view_state(all_rows)))
+
+
+def test_sketch_compaction_keeps_the_estimate(spark, sf_small):
+    events = read_source(spark, sf_small, "view_events")
+    parts = events.randomSplit([0.5, 0.5], seed=3)
+    sketches = rollups.user_sketch_state(parts[0]).unionByName(rollups.user_sketch_state(parts[1]))
+    movies = read_source(spark, sf_small, "movie_view_states")
+    types = read_source(spark, sf_small, "type_count_states")
+    watch = read_source(spark, sf_small, "watch_time_states")
+    paths = compact_into(spark, movies, types, watch, new_run_dir(spark, "t-sk"), sketches)
+    compacted = spark.read.parquet(paths["user_sketch_states"])
+    from reelflow.operators import daily
+    assert rows_of(rollups.merge_user_sketches(compacted)) == rows_of(daily.daily_active_users(events))
