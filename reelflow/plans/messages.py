@@ -76,6 +76,24 @@ def normalize_wire_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.good(classified).select("topic_partition", "msg_offset", "event_id", "timestamp", "date")
 
 
+_JSON_STORED = """
+WITH d AS (""" + _JSON_CHECKED + """),
+z AS (
+  SELECT *,
+    CASE WHEN regexp_full_match("timestamp", '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})')
+           THEN TRY_CAST(regexp_replace("timestamp", 'Z$', '+00:00') AS TIMESTAMPTZ)
+         WHEN regexp_full_match("timestamp", '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+           THEN TRY_CAST("timestamp" || '+00:00' AS TIMESTAMPTZ) END AS ts
+  FROM d)
+SELECT event_id, user_id, movie_id, event_type, date_trunc('second', timezone('UTC', ts)) AS "timestamp",
+       device_type, session_id, progress_seconds, CAST(timezone('UTC', ts) AS DATE) AS date
+FROM z WHERE ts IS NOT NULL
+"""
+
+# Good JSON messages as stored events (accepted time forms only), as the JSON ingest and a
+# history load land them.
+JSON_STORED_EVENTS_SQL = _JSON_STORED
+
 NORMALIZE_WIRE_EVENTS_SQL = """
 WITH d AS (""" + _JSON_CHECKED + """),
 z AS (
@@ -148,6 +166,27 @@ a AS (SELECT *, CASE WHEN batch_no IS NULL THEN valid
 
 VALIDATE_REQUESTS_SQL = _REQUEST_CHECKED + "SELECT request_id, valid, accepted FROM a"
 
+# Name-based (MD5, version 3) event id of a request and its receive time as ISO text.
+_REQUEST_EVENT = _REQUEST_CHECKED + """
+, h AS (SELECT *, md5(concat_ws(chr(1), 'event-request', CAST(request_id AS VARCHAR))) AS hx,
+               epoch_us(received_at) % 1000000 AS micros FROM a WHERE accepted)
+, w AS (
+  SELECT request_id,
+         substr(hx, 1, 8) || '-' || substr(hx, 9, 4) || '-3' || substr(hx, 14, 3) || '-'
+           || lower(printf('%x', (CAST(('0x' || substr(hx, 17, 1)) AS INTEGER) & 3) | 8)) || substr(hx, 18, 3)
+           || '-' || substr(hx, 21, 12) AS event_id,
+         json_extract_string(j, '$.user_id') AS user_id, json_extract_string(j, '$.movie_id') AS movie_id,
+         json_extract_string(j, '$.event_type') AS event_type,
+         strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S')
+           || CASE WHEN micros <> 0 THEN '.' || lpad(CAST(micros AS VARCHAR), 6, '0') ELSE '' END
+           || '+00:00' AS "timestamp",
+         json_extract_string(j, '$.device_type') AS device_type,
+         json_extract_string(j, '$.session_id') AS session_id, CAST(pnum AS INTEGER) AS progress_seconds
+  FROM h)
+"""
+
+ENRICH_REQUESTS_SQL = _REQUEST_EVENT + "SELECT * FROM w"
+
 
 def enrich_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     classified = R.classify_requests(read_source(spark, source_dir, "event_requests"))

@@ -37,6 +37,11 @@ def daily_active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame
     return daily.daily_active_users_approx(view_events(spark, source_dir))
 
 
+# Sketches are exact while a day has at most 65,536 distinct users, so the exact count is the
+# statement for the estimate on tables of that size.
+DAILY_ACTIVE_USERS_APPROX_SQL = DAILY_ACTIVE_USERS_SQL
+
+
 def avg_watch_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.avg_watch_time(view_events(spark, source_dir))
 
@@ -167,6 +172,12 @@ def cohort_size_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_size_approx(view_events(spark, source_dir))
 
 
+COHORT_SIZE_APPROX_SQL = _EVENTS_WITH_DAY + """
+SELECT date, CAST(count(DISTINCT user_id) AS DOUBLE) AS cohort_size FROM e WHERE event_type = 'VIEW_STARTED'
+GROUP BY date
+"""
+
+
 def retained_users(spark: SparkSession, source_dir: str, offsets: tuple[int, ...] = (1, 7)) -> DataFrame:
     return cohorts.retained_users(view_events(spark, source_dir), offsets)
 

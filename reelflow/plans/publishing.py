@@ -19,6 +19,7 @@ from ..sources.states import StateStore
 from ..sources.tables import read_source, write_partitioned
 from ..sources.topic import TopicFolder
 from ..streaming.ingest import classify
+from .messages import ENRICH_REQUESTS_SQL, JSON_STORED_EVENTS_SQL
 
 
 def _span(events: DataFrame) -> tuple[dt.datetime, dt.datetime]:
@@ -75,6 +76,10 @@ def publish_requests(spark: SparkSession, requests: DataFrame, topic: TopicFolde
     return R.enrich(accepted).select("request_id", "event_id", F.lit("published").alias("status"))
 
 
+PUBLISH_EVENT_REQUESTS_SQL = ENRICH_REQUESTS_SQL.replace(
+    "SELECT * FROM w", "SELECT request_id, event_id, 'published' AS status FROM w")
+
+
 def publish_event_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "publish")
     return publish_requests(spark, read_source(spark, source_dir, "event_requests"),
@@ -107,6 +112,9 @@ def load_history(spark: SparkSession, messages: DataFrame, table: EventTable, st
     store.write_events_batch(loaded, load_id)
 
 
+LOAD_EVENT_HISTORY_SQL = JSON_STORED_EVENTS_SQL
+
+
 def load_event_history(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "history")
     table = EventTable(f"{root}/events", by_batch=True)

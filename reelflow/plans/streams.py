@@ -19,6 +19,7 @@ from ..streaming import rollups as SR
 from ..streaming.ingest import IngestTables, classify, start_ingest
 from ..streaming.refresh import start_refresh
 from ..streaming.sources import table_stream
+from .messages import JSON_STORED_EVENTS_SQL
 from .tables import seeded_metrics_table
 
 
@@ -58,6 +59,9 @@ def ingest_avro_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_stream(spark, source_dir, "avro").stored_events(spark)
 
 
+INGEST_JSON_STREAM_SQL = JSON_STORED_EVENTS_SQL
+
+
 def ingest_json_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_stream(spark, source_dir, "json").stored_events(spark)
 

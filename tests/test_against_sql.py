@@ -3,7 +3,7 @@ the small tables and on the odd tables (nulls, repeats, odd spellings)."""
 
 import pytest
 
-from reelflow.plans import messages, metrics, rollups, tables
+from reelflow.plans import messages, metrics, publishing, rollups, streams, tables
 
 from .helpers import duck, rows_of
 
@@ -40,6 +40,14 @@ CASES = [
     (messages.validate_requests, messages.VALIDATE_REQUESTS_SQL),
     (tables.write_event_table, tables.WRITE_EVENT_TABLE_SQL),
     (tables.metrics_table_report, tables.METRICS_TABLE_REPORT_SQL),
+    (metrics.daily_active_users_approx, metrics.DAILY_ACTIVE_USERS_APPROX_SQL),
+    (metrics.cohort_size_approx, metrics.COHORT_SIZE_APPROX_SQL),
+    (messages.enrich_requests, messages.ENRICH_REQUESTS_SQL),
+    (streams.ingest_json_stream, streams.INGEST_JSON_STREAM_SQL),
+    (publishing.load_event_history, publishing.LOAD_EVENT_HISTORY_SQL),
+    (publishing.publish_event_requests, publishing.PUBLISH_EVENT_REQUESTS_SQL),
+    (streams.stream_rollup_states, rollups.MOVIE_VIEW_STATES_FROM_EVENTS_SQL),
+    (streams.stream_daily_active_users, metrics.DAILY_ACTIVE_USERS_SQL),
 ]
 
 
