@@ -79,3 +79,31 @@ def test_topic_decode_matches_brute_force(spark, request, folder):
     for r in raw.collect():
         value = bytes(r["msg_value"]) if r["msg_value"] is not None else None
         assert got[(r["topic_partition"], r["msg_offset"])] == decode_message(value, 1)[1]
+
+
+def test_vectorized_decoder_matches_row_decoder_on_damaged_messages():
+    import random
+
+    import pyarrow as pa
+
+    from reelflow.functions.avro import decode_arrow_values
+
+    rng = random.Random(5)
+    good = bytes.fromhex(HEADER + GOLDEN_BODY)
+    long_user = bytes.fromhex(HEADER) + b"\x04e1" + b"\x80\x03" + b"u" * 192 + good[11:]
+    samples = [good, long_user, None, b"", b"\x00\x00", good[:-3] + b"\x02\xff\xff\xff\xff\x0f"]
+    # Made-up damaged messages: cut at every length, single-byte changes, an over-long varint and bad UTF-8.
+    samples += [good[:k] for k in range(len(good))]
+    for _ in range(400):
+        b = bytearray(rng.choice([good, long_user]))
+        b[rng.randrange(5, len(b))] = rng.randrange(256)
+        samples.append(bytes(b))
+    samples.append(good[:5] + b"\x84\x80\x80\x80\x80\x80\x80\x80\x80\x00" + good[7:])
+    samples.append(good[:5] + b"\x04\xff\xfe" + good[8:])
+    arrays, reasons = decode_arrow_values(pa.array(samples, type=pa.binary()), 1)
+    columns = [a.to_pylist() for a in arrays]
+    for i, value in enumerate(samples):
+        fields, reason = decode_message(value, 1)
+        assert reasons[i] == reason, (i, value)
+        assert [c[i] for c in columns] == fields, (i, value)
+    assert decode_message(long_user, 1)[0][1] == "u" * 192
