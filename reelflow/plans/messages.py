@@ -193,15 +193,27 @@ def enrich_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.enrich(classified.where(F.col("accepted")))
 
 
-def message_rejects_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Messages and rejected messages per topic, partition and UTC arrival day."""
+def _both_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(topic, topic_partition, arrived_at, reason) for every message of both topics, time form included."""
     avro = M.normalize_wire_time(M.classify_avro_messages(_avro_messages(spark, source_dir)))
     js = M.normalize_wire_time(M.classify_json_messages(_json_messages(spark, source_dir)))
 
-    def counted(df: DataFrame, topic: str) -> DataFrame:
-        return df.select(F.lit(topic).alias("topic"), "topic_partition", "arrived_at",
-                         F.col("reason").isNotNull().alias("bad"))
+    def tagged(df: DataFrame, topic: str) -> DataFrame:
+        return df.select(F.lit(topic).alias("topic"), "topic_partition", "arrived_at", "reason")
+
+    return tagged(avro, "avro").unionByName(tagged(js, "json"))
+
+
+def message_rejects_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages and rejected messages per topic, partition and UTC arrival day."""
+    return (_both_topics(spark, source_dir)
+            .groupBy("topic", "topic_partition", utc_day(F.col("arrived_at")).alias("arrival_date"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNotNull()).alias("rejected")))
+
 
-    both = counted(avro, "avro").unionByName(counted(js, "json"))
-    return (both.groupBy("topic", "topic_partition", utc_day(F.col("arrived_at")).alias("arrival_date"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.count_if("bad").alias("rejected")))
+def message_reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected messages per topic and reason, with the first and last arrival of each kind of damage."""
+    rejected = _both_topics(spark, source_dir).where(F.col("reason").isNotNull())
+    return (rejected.groupBy("topic", "reason")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("arrived_at").alias("first_arrival"),
+                 F.max("arrived_at").alias("last_arrival")))

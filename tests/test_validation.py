@@ -112,3 +112,13 @@ def test_good_and_rejected_rows_are_the_whole_input(spark, sf_odd):
     classified = R.classify_requests(requests)
     assert classified.count() == requests.count()
     assert R.rejection_rows(classified).count() + classified.where("accepted").count() == requests.count()
+
+
+def test_reject_reasons_add_up_to_the_rejects_report(spark, sf_odd):
+    from reelflow.plans import messages
+    reasons = messages.message_reject_reasons(spark, sf_odd)
+    report = messages.message_rejects_report(spark, sf_odd)
+    by_topic = {r["topic"]: r["n"] for r in reasons.groupBy("topic").agg(F.sum("messages").alias("n")).collect()}
+    expected = {r["topic"]: r["n"] for r in report.groupBy("topic").agg(F.sum("rejected").alias("n")).collect()}
+    assert by_topic == expected
+    assert reasons.where(F.col("reason").isNull()).count() == 0
