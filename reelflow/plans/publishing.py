@@ -68,7 +68,7 @@ def publish_requests(spark: SparkSession, requests: DataFrame, topic: TopicFolde
     classified = R.classify_requests(requests)
     write_partitioned(R.rejection_rows(classified), rejects_path, ["received_date"], mode="append")
     accepted = classified.where(F.col("accepted"))
-    wire = R.enrich(accepted).join(accepted.select("request_id", "received_at", "batch_pos"), "request_id")
+    wire = R.enrich(accepted, keep=["received_at", "batch_pos"])
     rows = wire.select("request_id", "user_id", "received_at", "batch_pos",
                        F.encode("user_id", "UTF-8").alias("msg_key"),
                        M.avro_value(schema_id, timestamp_text=F.col("timestamp")).alias("msg_value"))

@@ -57,11 +57,14 @@ def name_based_uuid(*parts: Column, namespace: str) -> Column:
                        F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12))
 
 
-def enrich(accepted: DataFrame) -> DataFrame:
-    """Wire events of accepted requests: a stable event id and the receive time as ISO-8601 text."""
+def enrich(accepted: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Wire events of accepted requests: a stable event id and the receive time as ISO-8601 text.
+
+    ``keep`` names request columns to carry along (for ordering a publish).
+    """
     return accepted.select(
         "request_id",
         name_based_uuid(F.col("request_id"), namespace="event-request").alias("event_id"),
         "user_id", "movie_id", "event_type",
         utc_iso_text(F.col("received_at")).alias("timestamp"),
-        "device_type", "session_id", "progress_seconds")
+        "device_type", "session_id", "progress_seconds", *(keep or []))
