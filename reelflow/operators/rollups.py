@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import ratio, top_list_text
 from ..schemas import EVENT_TYPES, FINISHED, STARTED
+from .cohorts import retained_wide
 from .daily import SKETCH_LG_K, finish_progress, is_start, rank_top, top_lists, user_sketch_key, with_day
 
 
@@ -51,13 +52,24 @@ def user_set_state(events: DataFrame) -> DataFrame:
     return with_day(events).select("date", "user_id").distinct()
 
 
+def starter_set_state(events: DataFrame) -> DataFrame:
+    """(date, user_id): the distinct users who started a view that day (the day's cohort)."""
+    return with_day(events).where(is_start()).select("date", "user_id").distinct()
+
+
 def all_states(events: DataFrame) -> dict[str, DataFrame]:
-    """The four rollup states of one batch, keyed by table name."""
+    """The states of one batch, keyed by table name: the four rollups and the two exact user sets.
+
+    The sets let every metric, retention included, be recomputed without
+    reading raw events again.
+    """
     return {
         "movie_view_states": movie_view_state(events),
         "type_count_states": type_count_state(events),
         "watch_time_states": watch_time_state(events),
         "user_sketch_states": user_sketch_state(events),
+        "user_set_states": user_set_state(events),
+        "starter_set_states": starter_set_state(events),
     }
 
 
@@ -123,6 +135,41 @@ def state_report(watch: DataFrame, movies: DataFrame, types: DataFrame, k: int =
                       top_list_text(F.col("top")).alias("top_movies"))
 
 
+def states_report(watch: DataFrame, movies: DataFrame, types: DataFrame, users: DataFrame,
+                  starters: DataFrame, report_days: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The full daily report from states alone, equal to the report over the raw events.
+
+    processed and conversion come from type counts, watch time from its sums,
+    top titles from movie views, active users from the exact user sets and
+    retention from the exact starter sets (merged over batches).  Default
+    report days: every day with a type count, i.e. every day with events.
+    """
+    if report_days is None:
+        report_days = types.select("date").distinct()
+    dau = users.groupBy("date").agg(F.count_distinct("user_id").cast("double").alias("dau"))
+    cohort = starters.select("date", "user_id").distinct()
+    sizes = cohort.groupBy("date").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = types.groupBy("date").agg(
+        F.sum("event_count").alias("processed"),
+        F.sum(F.when(F.col("event_type") == F.lit(STARTED), F.col("event_count"))).alias("starts"),
+        F.sum(F.when(F.col("event_type") == F.lit(FINISHED), F.col("event_count"))).alias("finishes"))
+    watch_sums = watch.groupBy("date").agg(F.sum("progress_sum").alias("progress_sum"),
+                                           F.sum("progress_count").alias("progress_count"))
+    out = (report_days.join(counts, "date", "left").join(dau, "date", "left")
+           .join(watch_sums, "date", "left").join(sizes, "date", "left")
+           .join(retained_wide(cohort), "date", "left")
+           .join(top_lists(top_movies_from_states(movies, k)), "date", "left"))
+    return out.select(
+        "date",
+        F.coalesce("processed", F.lit(0)).cast("long").alias("processed"),
+        F.coalesce("dau", F.lit(0.0)).alias("dau"),
+        ratio(F.col("progress_sum"), F.col("progress_count")).alias("avg_watch_time_seconds"),
+        ratio(F.col("finishes"), F.col("starts")).alias("view_conversion"),
+        ratio(F.col("retained_d1"), F.col("cohort_size")).alias("retention_d1"),
+        ratio(F.col("retained_d7"), F.col("cohort_size")).alias("retention_d7"),
+        F.coalesce("top", F.array().cast("array<struct<movie_id:string,views:bigint>>")).alias("top"))
+
+
 # ---- compaction and checks ----------------------------------------------------------------------
 
 def compact_movie_views(states: DataFrame) -> DataFrame:

@@ -31,18 +31,16 @@ def stream_rollup_states(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-rollups")
     store = StateStore(f"{root}/states")
     events = _stream(spark, source_dir, "view_events", S.STORED_EVENT)
-    SR.start_rollups(events, store, f"{root}/checkpoint", user_sets=f"{root}/states/user_set_states") \
-        .awaitTermination()
+    SR.start_rollups(events, store, f"{root}/checkpoint").awaitTermination()
     return SR.merged_movie_views(spark, store)
 
 
 def stream_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-dau")
     store = StateStore(f"{root}/states")
-    user_sets = f"{root}/states/user_set_states"
     events = _stream(spark, source_dir, "view_events", S.STORED_EVENT)
-    SR.start_rollups(events, store, f"{root}/checkpoint", user_sets=user_sets).awaitTermination()
-    return SR.exact_dau(spark, user_sets)
+    SR.start_rollups(events, store, f"{root}/checkpoint").awaitTermination()
+    return SR.exact_dau(spark, store)
 
 
 def ingest_stream(spark: SparkSession, source_dir: str, fmt: str, root: str | None = None,
@@ -79,6 +77,7 @@ def stream_refresh_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-refresh")
     metrics = seeded_metrics_table(spark, source_dir)
     events = EventTable(f"{root}/events", by_batch=True)
+    store = StateStore(f"{root}/states")
     stream = _stream(spark, source_dir, "view_events", S.STORED_EVENT)
-    start_refresh(spark, stream, events, metrics, f"{root}/checkpoint").awaitTermination()
+    start_refresh(spark, stream, events, store, metrics, f"{root}/checkpoint").awaitTermination()
     return metrics.read(spark)

@@ -99,6 +99,14 @@ USER_SKETCH_STATE = T.StructType([
     T.StructField("user_sketch", T.BinaryType()),
 ])
 
+# Exact per-batch sets: distinct users of a day, and distinct users who started a view that day.
+USER_SET_STATE = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("user_id", T.StringType()),
+])
+STARTER_SET_STATE = USER_SET_STATE
+
 METRICS = T.StructType([
     T.StructField("metric_date", T.DateType()),
     T.StructField("metric_name", T.StringType()),

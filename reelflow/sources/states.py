@@ -12,6 +12,7 @@ and live in a new folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 from .. import schemas as S
 from ..operators import rollups
+from ..operators.report import RETENTION_OFFSETS, days_frame
 from .tables import read_table, write_partitioned
 
 STATE_PARTITIONS = ["batch_id"]
@@ -29,6 +31,8 @@ STATE_SCHEMAS: dict[str, T.StructType] = {
     "type_count_states": S.TYPE_COUNT_STATE,
     "watch_time_states": S.WATCH_TIME_STATE,
     "user_sketch_states": S.USER_SKETCH_STATE,
+    "user_set_states": S.USER_SET_STATE,
+    "starter_set_states": S.STARTER_SET_STATE,
 }
 
 
@@ -46,7 +50,8 @@ class StateStore:
         for name, df in states.items():
             cols = [f.name for f in STATE_SCHEMAS[name].fields]
             out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).select(*cols)
-            write_partitioned(out.repartition("date").sortWithinPartitions("date"), self.path(name),
+            order = ["date", "user_id"] if "user_id" in cols else ["date"]
+            write_partitioned(out.repartition("date").sortWithinPartitions(*order), self.path(name),
                               STATE_PARTITIONS)
 
     def write_events_batch(self, events: DataFrame, batch_id: int) -> None:
@@ -55,6 +60,26 @@ class StateStore:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_table(spark, self.path(name), STATE_SCHEMAS[name])
 
+    def read_days(self, spark: SparkSession, name: str, days) -> DataFrame:
+        """States of the given days only (the filter reaches the Parquet scan)."""
+        return self.read(spark, name).where(F.col("date").isin(*sorted(set(days))))
+
+    def report(self, spark: SparkSession, days=None) -> DataFrame:
+        """The daily report from the merged states; with ``days``, only those days are read
+        (plus the days 1 and 7 later, which their retention needs)."""
+        needed, report_days = None, None
+        if days is not None:
+            days = sorted(set(days))
+            needed = sorted({d + dt.timedelta(days=n) for d in days for n in (0,) + RETENTION_OFFSETS})
+            report_days = days_frame(spark, days)
+
+        def read(name: str) -> DataFrame:
+            return self.read(spark, name) if needed is None else self.read_days(spark, name, needed)
+
+        return rollups.states_report(read("watch_time_states"), read("movie_view_states"),
+                                     read("type_count_states"), read("user_set_states"),
+                                     read("starter_set_states"), report_days)
+
 
 def compact_into(spark: SparkSession, movies: DataFrame, types: DataFrame, watch: DataFrame,
                  target_root: str, sketches: DataFrame | None = None) -> dict[str, str]:

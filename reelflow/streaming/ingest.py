@@ -2,8 +2,8 @@
 
 Each micro-batch is decoded once (persisted for the batch), then written four
 ways under its batch id: good events to the event table, bad messages to the
-quarantine with partition, offset and reason, and the four rollup states plus
-the exact per-day user sets.  Every write is a dynamic overwrite of
+quarantine with partition, offset and reason, and the rollup states (with
+the exact per-day user and starter sets).  Every write is a dynamic overwrite of
 (…, batch_id) partitions, so a batch that is replayed after a crash —
 including one stopped between two of its writes — is rewritten in full and
 leaves the tables as one uninterrupted run would.
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators import rollups
 from ..sources import messages as M
 from ..sources.event_table import EventTable
 from ..sources.states import StateStore
@@ -47,10 +46,6 @@ class IngestTables:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def user_sets(self) -> str:
-        return f"{self.root}/states/user_set_states"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -72,13 +67,6 @@ def classify(messages: DataFrame, fmt: str) -> DataFrame:
     raise ValueError(f"unknown message format {fmt!r}")
 
 
-def write_user_sets(events: DataFrame, path: str, batch_id: int) -> None:
-    """Distinct (date, user_id) of one batch under its batch id, clustered by day and user."""
-    out = rollups.user_set_state(events).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-    write_partitioned(out.select("batch_id", "date", "user_id").sortWithinPartitions("date", "user_id"),
-                      path, ["batch_id"])
-
-
 def ingest_batch(messages: DataFrame, batch_id: int, fmt: str, tables: IngestTables,
                  on_write: Callable[[str, int], None] | None = None) -> None:
     """Decode one micro-batch and write events, rejects and states under ``batch_id``."""
@@ -95,7 +83,6 @@ def ingest_batch(messages: DataFrame, batch_id: int, fmt: str, tables: IngestTab
             on_write("quarantine", batch_id)
         events = good.select(*S.EVENT_COLUMNS, "date")
         tables.states.write_events_batch(events, batch_id)
-        write_user_sets(events, tables.user_sets, batch_id)
         if on_write:
             on_write("states", batch_id)
     finally:

@@ -5,18 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import rollups
 from ..operators.daily import with_day
 from ..sources.states import StateStore
-from ..sources.tables import read_table
-from .ingest import write_user_sets
-
-USER_SET = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("date", T.DateType()),
-                         T.StructField("user_id", T.StringType())])
-
 
 def _run(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -25,20 +18,18 @@ def _run(writer, checkpoint: str, available_now: bool, processing_time: str | No
     return writer.start()
 
 
-def rollup_batch(events: DataFrame, batch_id: int, store: StateStore, user_sets: str | None) -> None:
+def rollup_batch(events: DataFrame, batch_id: int, store: StateStore) -> None:
     events = with_day(events).persist()
     try:
         store.write_events_batch(events, batch_id)
-        if user_sets:
-            write_user_sets(events, user_sets, batch_id)
     finally:
         events.unpersist()
 
 
-def start_rollups(events: DataFrame, store: StateStore, checkpoint: str, user_sets: str | None = None,
-                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Write the four rollup states (and optionally exact user sets) of every micro-batch under its id."""
-    writer = events.writeStream.foreachBatch(lambda df, bid: rollup_batch(df, bid, store, user_sets))
+def start_rollups(events: DataFrame, store: StateStore, checkpoint: str, available_now: bool = True,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Write the rollup states (and the exact user and starter sets) of every micro-batch under its id."""
+    writer = events.writeStream.foreachBatch(lambda df, bid: rollup_batch(df, bid, store))
     return _run(writer, checkpoint, available_now, processing_time)
 
 
@@ -48,9 +39,9 @@ def merged_movie_views(spark: SparkSession, store: StateStore) -> DataFrame:
             .withColumnRenamed("views", "views_count"))
 
 
-def exact_dau(spark: SparkSession, user_sets: str) -> DataFrame:
+def exact_dau(spark: SparkSession, store: StateStore) -> DataFrame:
     """Exact daily active users from per-batch user sets: a user seen in several batches counts once."""
-    sets = read_table(spark, user_sets, USER_SET)
+    sets = store.read(spark, "user_set_states")
     return sets.groupBy("date").agg(F.count_distinct("user_id").cast("double").alias("dau"))
 
 

@@ -86,13 +86,13 @@ def test_late_event_adds_to_its_own_day(spark, sf_small):
     root = new_run_dir(spark, "t-late-out")
     store = StateStore(f"{root}/states")
     stream = table_stream(spark, folder + "/*", S.STORED_EVENT, max_files_per_trigger=1)
-    SR.start_rollups(stream, store, f"{root}/ck", user_sets=f"{root}/users").awaitTermination()
+    SR.start_rollups(stream, store, f"{root}/ck").awaitTermination()
     late.write.parquet(f"{folder}/b")
     stream = table_stream(spark, folder + "/*", S.STORED_EVENT, max_files_per_trigger=1)
-    SR.start_rollups(stream, store, f"{root}/ck", user_sets=f"{root}/users").awaitTermination()
+    SR.start_rollups(stream, store, f"{root}/ck").awaitTermination()
     assert rows_of(SR.merged_movie_views(spark, store)) == rows_of(
         rollups.movie_view_state(events).withColumnRenamed("views_count", "views_count"))
-    assert rows_of(SR.exact_dau(spark, f"{root}/users")) == rows_of(daily.daily_active_users(events))
+    assert rows_of(SR.exact_dau(spark, store)) == rows_of(daily.daily_active_users(events))
 
 
 def test_stream_refresh_matches_batch_refresh(spark, sf_small):
@@ -103,7 +103,7 @@ def test_stream_refresh_matches_batch_refresh(spark, sf_small):
     metrics = MetricsTable(f"{root}/metrics")
     table = EventTable(f"{root}/events", by_batch=True)
     stream = table_stream(spark, folder, S.STORED_EVENT, max_files_per_trigger=1)
-    start_refresh(spark, stream, table, metrics, f"{root}/ck").awaitTermination()
+    start_refresh(spark, stream, table, StateStore(f"{root}/states"), metrics, f"{root}/ck").awaitTermination()
     batch = MetricsTable(f"{root}/batch")
     days = T.event_days(events)
     T.refresh(spark, events, batch, sorted({d - dt.timedelta(days=n) for d in days for n in (0, 1, 7)})).collect()
@@ -112,6 +112,20 @@ def test_stream_refresh_matches_batch_refresh(spark, sf_small):
     assert got == want
 
 
+def test_report_from_states_equals_report_from_events(spark, sf_odd):
+    from reelflow.operators import report
+    events = read_source(spark, sf_odd, "view_events")
+    store = StateStore(new_run_dir(spark, "t-staterep"))
+    halves = events.randomSplit([0.3, 0.7], seed=11)
+    store.write_events_batch(halves[0], 0)
+    store.write_events_batch(halves[1], 1)
+    want = rows_of(report.report_text(report.daily_report(events)))
+    assert rows_of(report.report_text(store.report(spark))) == want
+    days = [dt.date(2024, 4, 10), dt.date(2024, 4, 11), dt.date(2030, 1, 1)]
+    scoped = report.daily_report(events, report.days_frame(spark, days))
+    assert rows_of(report.report_text(store.report(spark, days))) == rows_of(report.report_text(scoped))
+
+
 def test_stream_jobs_on_the_odd_tables(spark, sf_odd):
     assert rows_of(streams.stream_daily_active_users(spark, sf_odd)) == rows_of(
         daily.daily_active_users(read_source(spark, sf_odd, "view_events")))
