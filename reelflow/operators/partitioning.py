@@ -32,8 +32,11 @@ def sequence_within(df: DataFrame, group_col: str, order_cols: list[str], out_co
     spark = df.sparkSession
     enable_checkpoints(spark)
     keys = [group_col] + order_cols
-    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    tagged = (ranged.sortWithinPartitions(*keys)
+    # A row id as the last key splits even identical rows over tasks; positions among them are arbitrary.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = (tied.repartitionByRange(num_partitions, *keys, "_tie") if num_partitions
+              else tied.repartitionByRange(*keys, "_tie"))
+    tagged = (ranged.sortWithinPartitions(*keys, "_tie").drop("_tie")
               .withColumn("_task", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -58,7 +58,9 @@ class EventTable:
             cols = cols + ["batch_id"]
         rows = rows.select(*cols)
         if cluster:
-            rows = rows.repartitionByRange(*CLUSTER_COLUMNS)
+            # The row id breaks ties, so even many identical copies of one event spread over tasks.
+            rows = (rows.withColumn("_tie", F.monotonically_increasing_id())
+                    .repartitionByRange(*CLUSTER_COLUMNS, "_tie").drop("_tie"))
         rows = rows.sortWithinPartitions(*CLUSTER_COLUMNS)
         write_partitioned(rows, self.path, self.partition_columns)
 

@@ -11,7 +11,7 @@ them are valid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonchecks as J
@@ -24,16 +24,20 @@ REQUEST_STRINGS = ["user_id", "movie_id", "session_id"]
 def classify_requests(requests: DataFrame) -> DataFrame:
     """Every request with its typed fields, ``reason`` (null when valid), ``valid`` and ``accepted``.
 
-    ``accepted`` needs every row of the same batch_no to be valid.  The batch
-    check is a window over (batch_no, request_id when batch_no is null), so a
-    single request forms its own group and batches stay small groups.
+    ``accepted`` needs every row of the same batch_no to be valid; a request
+    without batch_no stands alone.  The batch verdict is an aggregation per
+    batch_no joined back, so a very large batch is folded map-side and the
+    join can be split by adaptive skew handling (a window could not).
     """
     keep = ["request_id", "batch_no", "batch_pos", "received_at", "body"]
     parsed = requests.select(*keep, J.parse_object(F.col("body")).alias("_v"))
     out = check_wire_json(parsed, "_v", REQUEST_STRINGS, keep)
     out = out.withColumn("valid", F.col("reason").isNull())
-    group = Window.partitionBy(F.col("batch_no"), F.when(F.col("batch_no").isNull(), F.col("request_id")))
-    return out.withColumn("accepted", F.min(F.col("valid").cast("int")).over(group) == 1)
+    verdicts = (out.where(F.col("batch_no").isNotNull()).groupBy("batch_no")
+                .agg(F.bool_and("valid").alias("batch_valid")))
+    return (out.join(verdicts, "batch_no", "left")
+            .withColumn("accepted", F.col("valid") & F.coalesce(F.col("batch_valid"), F.lit(True)))
+            .drop("batch_valid"))
 
 
 def rejection_rows(classified: DataFrame) -> DataFrame:

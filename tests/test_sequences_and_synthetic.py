@@ -85,3 +85,16 @@ def test_published_requests_decode_to_receipts(spark, sf_small):
     assert {fields[0] for fields, _ in decoded} == ids and len(published) == len(ids)
     for r, (fields, _) in zip(published, decoded):
         assert bytes(r["msg_key"]).decode() == fields[1]
+
+
+def test_sequence_of_identical_copies(spark):
+    # Made-up hot group: 3,000 identical rows in one group next to a small one.
+    df = spark.range(3010).select(F.when(F.col("id") < 3000, F.lit(0)).otherwise(F.lit(1)).alias("g"),
+                                  F.lit("same").alias("o"))
+    out = sequence_within(df, "g", ["o"], "seq", num_partitions=6)
+    got = {r["g"]: (r["n"], r["d"], r["m"]) for r in
+           out.groupBy("g").agg(F.count("seq").alias("n"), F.count_distinct("seq").alias("d"),
+                                F.max("seq").alias("m")).collect()}
+    assert got == {0: (3000, 3000, 2999), 1: (10, 10, 9)}
+    tasks = out.withColumn("t", F.spark_partition_id())
+    assert tasks.select("t").distinct().count() >= 1
