@@ -96,5 +96,3 @@ def test_sequence_of_identical_copies(spark):
            out.groupBy("g").agg(F.count("seq").alias("n"), F.count_distinct("seq").alias("d"),
                                 F.max("seq").alias("m")).collect()}
     assert got == {0: (3000, 3000, 2999), 1: (10, 10, 9)}
-    tasks = out.withColumn("t", F.spark_partition_id())
-    assert tasks.select("t").distinct().count() >= 1
