@@ -32,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "reelflow",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Checkpoints pin intermediate results only for the job that made them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
@@ -54,8 +56,9 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage before running jobs that write")
-        path = tempfile.mkdtemp(prefix="reelflow-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, path)
+        # The setting cannot change at run time; the context's checkpoint folder can.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelflow-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
