@@ -73,3 +73,19 @@ class EventTable:
     def events(self, spark: SparkSession) -> DataFrame:
         """The stored rows with the eight event columns and ``date``."""
         return self.read(spark).select(*S.EVENT_COLUMNS, "date")
+
+
+def compact_days(spark: SparkSession, source: EventTable, target: EventTable, days=None) -> None:
+    """Fold a batch-partitioned event table into a day-partitioned, clustered table at a new location.
+
+    Streamed ingest leaves one partition per (day, micro-batch); reading a day
+    then opens many small files.  This rewrites the given days (default: all)
+    as one clustered partition each.  The source is only read, and rewriting
+    the same days again replaces them with the same rows.
+    """
+    if target.by_batch or not source.by_batch:
+        raise ValueError("compaction reads a batch-partitioned table into a day-partitioned one")
+    rows = source.read(spark)
+    if days is not None:
+        rows = rows.where(F.col("date").isin(*sorted(set(days))))
+    target.write(rows.select(*S.EVENT_COLUMNS, "date"))

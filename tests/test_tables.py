@@ -166,3 +166,19 @@ def test_sketch_compaction_keeps_the_estimate(spark, sf_small):
     compacted = spark.read.parquet(paths["user_sketch_states"])
     from reelflow.operators import daily
     assert rows_of(rollups.merge_user_sketches(compacted)) == rows_of(daily.daily_active_users(events))
+
+
+def test_event_day_compaction(spark, sf_small):
+    from reelflow.sources.event_table import compact_days
+    events = read_source(spark, sf_small, "view_events")
+    root = new_run_dir(spark, "t-ecompact")
+    streamed = EventTable(f"{root}/streamed", by_batch=True)
+    halves = events.randomSplit([0.5, 0.5], seed=2)
+    streamed.write(halves[0], 0, cluster=False)
+    streamed.write(halves[1], 1, cluster=False)
+    compacted = EventTable(f"{root}/compacted")
+    compact_days(spark, streamed, compacted)
+    once = rows_of(compacted.events(spark))
+    assert once == rows_of(streamed.events(spark))
+    compact_days(spark, streamed, compacted, days=[dt.date(2024, 4, 2)])
+    assert rows_of(compacted.events(spark)) == once
