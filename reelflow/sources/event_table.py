@@ -46,8 +46,10 @@ class EventTable:
         """Write events (stored columns; ``date`` is added when missing).
 
         ``cluster`` range-partitions by (date, user_id, timestamp) before the
-        sorted write; a small micro-batch can skip that shuffle and only sort
-        inside its tasks.
+        sorted write, so files are balanced and each holds a contiguous run
+        of users; without it, rows are only sorted inside their current tasks
+        (one file per task and day).  Streams cluster their persisted
+        micro-batches too: the range bounds are sampled from the cached batch.
         """
         rows = with_day(events)
         cols = S.EVENT_COLUMNS + (extra_columns or []) + ["date"]

@@ -73,7 +73,7 @@ def ingest_batch(messages: DataFrame, batch_id: int, fmt: str, tables: IngestTab
     classified = classify(messages, fmt).persist()
     try:
         good = M.good(classified).select(*S.EVENT_COLUMNS, *LINEAGE, "date")
-        tables.events.write(good, batch_id, cluster=False, extra_columns=LINEAGE)
+        tables.events.write(good, batch_id, extra_columns=LINEAGE)
         if on_write:
             on_write("events", batch_id)
         rejects = (M.quarantine_rows(classified, fmt).drop("arrival_date")

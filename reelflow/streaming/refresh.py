@@ -44,7 +44,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, events:
                   metrics: MetricsTable) -> None:
     batch = with_day(batch).persist()
     try:
-        events.write(batch, batch_id, cluster=False)
+        events.write(batch, batch_id)
         store.write_events_batch(batch, batch_id)
         # Distinct days of one micro-batch: at most one row per calendar day.
         touched = [r[0] for r in batch.select("date").distinct().collect()]
