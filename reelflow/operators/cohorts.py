@@ -11,7 +11,7 @@ any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import ratio
@@ -77,15 +77,31 @@ def retained_wide(cohort: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("offset_days") == 7, F.col("retained"))).alias("retained_d7")))
 
 
+def with_return_flags(per_user: DataFrame, offsets=(1, 7)) -> DataFrame:
+    """Add ``back_<n>`` to per-(day, user) rows: 1 when the user also started a view exactly n days later.
+
+    A window per user ordered by day number with the frame [n, n] looks at the
+    one row n days ahead.  A user has at most one row per day here, so a window
+    group is bounded by the calendar however many events the user has, and no
+    pairs of days are formed.
+    """
+    w = Window.partitionBy("user_id").orderBy(F.unix_date("date"))
+    started = (F.col("starts") > 0).cast("int")
+    return per_user.withColumns({f"back_{n}": F.coalesce(F.max(started).over(w.rangeBetween(n, n)), F.lit(0))
+                                 for n in offsets})
+
+
 def retention(events: DataFrame) -> DataFrame:
     """d1 and d7 for every day with any event; 0.0 when the cohort is empty.
 
-    Days, cohort sizes and cohort members all come from one per-(day, user)
-    aggregate of the events.
+    Days, cohort sizes and return flags all come from one per-(day, user)
+    aggregate of the events, read once.
     """
-    per_user = per_user_day(events)
-    sizes = per_user.groupBy("date").agg(F.count_if(F.col("starts") > 0).alias("cohort_size"))
-    cohort = per_user.where(F.col("starts") > 0).select("date", "user_id")
-    return (sizes.join(retained_wide(cohort), "date", "left")
-            .select("date", ratio(F.col("retained_d1"), F.col("cohort_size")).alias("d1"),
-                    ratio(F.col("retained_d7"), F.col("cohort_size")).alias("d7")))
+    flagged = with_return_flags(per_user_day(events))
+    cohort = F.col("starts") > 0
+    counts = flagged.groupBy("date").agg(
+        F.count_if(cohort).alias("cohort_size"),
+        F.count_if(cohort & (F.col("back_1") == 1)).alias("retained_d1"),
+        F.count_if(cohort & (F.col("back_7") == 1)).alias("retained_d7"))
+    return counts.select("date", ratio(F.col("retained_d1"), F.col("cohort_size")).alias("d1"),
+                         ratio(F.col("retained_d7"), F.col("cohort_size")).alias("d7"))

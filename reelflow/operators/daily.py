@@ -138,12 +138,19 @@ def per_user_day(events: DataFrame) -> DataFrame:
 
 
 def daily_totals(per_user: DataFrame) -> DataFrame:
-    """processed, dau, cohort size, watch-time sum/count and start/finish counts per day."""
-    return (per_user.groupBy("date")
-            .agg(F.sum("n").alias("processed"),
-                 F.count(F.lit(1)).cast("double").alias("dau"),
-                 F.count_if(F.col("starts") > 0).alias("cohort_size"),
-                 F.sum("starts").alias("starts"),
-                 F.sum("finishes").alias("finishes"),
-                 F.sum("psum").alias("progress_sum"),
-                 F.sum("pcount").alias("progress_count")))
+    """processed, dau, cohort size, watch-time sum/count and start/finish counts per day.
+
+    When the rows carry ``back_1`` / ``back_7`` flags, the retained cohort
+    members are counted in the same aggregation.
+    """
+    aggs = [F.sum("n").alias("processed"),
+            F.count(F.lit(1)).cast("double").alias("dau"),
+            F.count_if(F.col("starts") > 0).alias("cohort_size"),
+            F.sum("starts").alias("starts"),
+            F.sum("finishes").alias("finishes"),
+            F.sum("psum").alias("progress_sum"),
+            F.sum("pcount").alias("progress_count")]
+    for n in (1, 7):
+        if f"back_{n}" in per_user.columns:
+            aggs.append(F.count_if((F.col("starts") > 0) & (F.col(f"back_{n}") == 1)).alias(f"retained_d{n}"))
+    return per_user.groupBy("date").agg(*aggs)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.timeexpr import within_days
 from ..functions.values import json_number, ratio, retention_json, top_list_json, top_list_text
-from .cohorts import retained_wide
+from .cohorts import with_return_flags
 from .daily import daily_totals, movie_views, per_user_day, rank_top, top_lists, with_day
 
 RETENTION_OFFSETS = (1, 7)
@@ -56,17 +56,12 @@ def events_for_report(events: DataFrame, days: Iterable[dt.date]) -> DataFrame:
 def daily_report(events: DataFrame, report_days: DataFrame | None = None, k: int = 10) -> DataFrame:
     """All daily figures, one row per report day (default: every day with events)."""
     events = with_day(events)
-    per_user = per_user_day(events)
-    totals = daily_totals(per_user)
-    # The cohort reuses the per-(day, user) aggregate: no second scan or shuffle of raw events.
-    cohort = per_user.where(F.col("starts") > 0).select("date", "user_id")
-    kept = retained_wide(cohort)
+    # One aggregate per (day, user) feeds every figure but the top list, retention included:
+    # raw events are scanned once for them.
+    totals = daily_totals(with_return_flags(per_user_day(events)))
     top = top_lists(rank_top(movie_views(events), k))
-    if report_days is None:
-        out = totals
-    else:
-        out = report_days.join(totals, "date", "left")
-    out = out.join(kept, "date", "left").join(top, "date", "left")
+    out = totals if report_days is None else report_days.join(totals, "date", "left")
+    out = out.join(top, "date", "left")
     return out.select(
         "date",
         F.coalesce("processed", F.lit(0)).cast("long").alias("processed"),
