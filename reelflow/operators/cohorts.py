@@ -2,11 +2,11 @@
 
 A day's cohort is everyone with a VIEW_STARTED row that day (not only new
 users).  A member is retained at offset n when they are also in the cohort of
-day + n.  Retention for all days and offsets is one equi-join: each cohort
-row is copied once per offset with its target day, then semi-joined to the
-cohort on (day, user).  The work is linear in cohort rows times offsets; no
-pairs of days per user are formed, so a very active user costs no more than
-any other.
+day + n.  Retention for all days and offsets works on one row per (day, user)
+(``per_user_day``): a window per user, ordered by day number, looks exactly n
+days ahead with a [n, n] range frame.  A user has at most one row per day, so
+each window group is bounded by the calendar however active the user is, no
+pairs of days are formed, and the raw events are aggregated only once.
 """
 
 from __future__ import annotations
@@ -39,42 +39,31 @@ def cohort_size_approx(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
                  .cast("double").alias("cohort_size")))
 
 
-def retained_counts(cohort: DataFrame, offsets: list[int]) -> DataFrame:
-    """(date, offset_days, retained) for cohort days and offsets with at least one retained user."""
-    probes = (cohort.select("date", "user_id",
-                            F.explode(F.array(*[F.lit(int(n)) for n in offsets])).alias("offset_days"))
-              .withColumn("target", F.date_add("date", F.col("offset_days"))))
-    later = cohort.select(F.col("date").alias("target"), "user_id")
-    return (probes.join(later, ["target", "user_id"], "left_semi")
-            .groupBy("date", "offset_days").agg(F.count(F.lit(1)).alias("retained")))
-
-
-def retention_table(cohort: DataFrame, offsets: list[int]) -> DataFrame:
-    """(date, offset_days, cohort_size, retained, rate) for every non-empty cohort day and offset."""
-    sizes = cohort.groupBy("date").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = sizes.select("date", "cohort_size",
-                        F.explode(F.array(*[F.lit(int(n)) for n in offsets])).alias("offset_days"))
-    out = (grid.join(retained_counts(cohort, offsets), ["date", "offset_days"], "left")
-           .withColumn("retained", F.coalesce("retained", F.lit(0)).cast("long")))
+def retention_from_flags(flagged: DataFrame, offsets: list[int]) -> DataFrame:
+    """(date, offset_days, cohort_size, retained, rate) for every non-empty cohort day and offset,
+    from per-(day, user) rows carrying ``starts`` and ``back_<n>`` flags."""
+    cohort = flagged.where(F.col("starts") > 0)
+    counts = cohort.groupBy("date").agg(F.count(F.lit(1)).alias("cohort_size"),
+                                        *[F.sum(f"back_{n}").alias(f"retained_{n}") for n in offsets])
+    pairs = F.array(*[F.struct(F.lit(int(n)).alias("offset_days"), F.col(f"retained_{n}").alias("retained"))
+                      for n in offsets])
+    out = counts.select("date", "cohort_size", F.inline(pairs))
     return out.select("date", F.col("offset_days").cast("int").alias("offset_days"),
-                      F.col("cohort_size").cast("long").alias("cohort_size"), "retained",
+                      F.col("cohort_size").cast("long").alias("cohort_size"),
+                      F.col("retained").cast("long").alias("retained"),
                       ratio(F.col("retained"), F.col("cohort_size")).alias("rate"))
 
 
-def retained_users(events: DataFrame, offsets: tuple[int, ...] = (1, 7)) -> DataFrame:
-    return retention_table(cohort_members(events), list(offsets)).select("date", "offset_days", "retained")
+def retention_table(events: DataFrame, offsets: list[int]) -> DataFrame:
+    return retention_from_flags(with_return_flags(per_user_day(events), offsets), offsets)
 
 
-def retention_curve(events: DataFrame, max_offset: int = 28) -> DataFrame:
-    return retention_table(cohort_members(events), list(range(1, max_offset + 1)))
+def retained_users(events: DataFrame, offsets: tuple[int, ...] = (1, 7)) -> DataFrame:
+    return retention_table(events, list(offsets)).select("date", "offset_days", "retained")
 
 
-def retained_wide(cohort: DataFrame) -> DataFrame:
-    """(date, retained_d1, retained_d7) for cohort days with anyone retained at day 1 or 7."""
-    hits = retained_counts(cohort, [1, 7])
-    return (hits.groupBy("date")
-            .agg(F.sum(F.when(F.col("offset_days") == 1, F.col("retained"))).alias("retained_d1"),
-                 F.sum(F.when(F.col("offset_days") == 7, F.col("retained"))).alias("retained_d7")))
+def retention_curve(events: DataFrame, max_offset: int = 28) -> DataFrame:
+    return retention_table(events, list(range(1, max_offset + 1)))
 
 
 def with_return_flags(per_user: DataFrame, offsets=(1, 7)) -> DataFrame:
@@ -91,6 +80,11 @@ def with_return_flags(per_user: DataFrame, offsets=(1, 7)) -> DataFrame:
                                  for n in offsets})
 
 
+def starter_rows(starters: DataFrame) -> DataFrame:
+    """Distinct (date, user_id) starters as per-(day, user) rows with ``starts`` = 1."""
+    return starters.select("date", "user_id").distinct().withColumn("starts", F.lit(1))
+
+
 def retention(events: DataFrame) -> DataFrame:
     """d1 and d7 for every day with any event; 0.0 when the cohort is empty.
 

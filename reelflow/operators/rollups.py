@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import ratio, top_list_text
 from ..schemas import EVENT_TYPES, FINISHED, STARTED
-from .cohorts import retained_wide
+from .cohorts import starter_rows, with_return_flags
 from .daily import SKETCH_LG_K, finish_progress, is_start, rank_top, top_lists, user_sketch_key, with_day
 
 
@@ -147,8 +147,9 @@ def states_report(watch: DataFrame, movies: DataFrame, types: DataFrame, users:
     if report_days is None:
         report_days = types.select("date").distinct()
     dau = users.groupBy("date").agg(F.count_distinct("user_id").cast("double").alias("dau"))
-    cohort = starters.select("date", "user_id").distinct()
-    sizes = cohort.groupBy("date").agg(F.count(F.lit(1)).alias("cohort_size"))
+    flagged = with_return_flags(starter_rows(starters))
+    sizes = flagged.groupBy("date").agg(F.count(F.lit(1)).alias("cohort_size"),
+                                        F.sum("back_1").alias("retained_d1"), F.sum("back_7").alias("retained_d7"))
     counts = types.groupBy("date").agg(
         F.sum("event_count").alias("processed"),
         F.sum(F.when(F.col("event_type") == F.lit(STARTED), F.col("event_count"))).alias("starts"),
@@ -157,7 +158,6 @@ def states_report(watch: DataFrame, movies: DataFrame, types: DataFrame, users:
                                            F.sum("progress_count").alias("progress_count"))
     out = (report_days.join(counts, "date", "left").join(dau, "date", "left")
            .join(watch_sums, "date", "left").join(sizes, "date", "left")
-           .join(retained_wide(cohort), "date", "left")
            .join(top_lists(top_movies_from_states(movies, k)), "date", "left"))
     return out.select(
         "date",
