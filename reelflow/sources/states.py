@@ -36,11 +36,29 @@ STATE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+FOLDS = {
+    "movie_view_states": rollups.compact_movie_views,
+    "type_count_states": rollups.compact_type_counts,
+    "watch_time_states": rollups.compact_watch_time,
+    "user_sketch_states": rollups.compact_user_sketches,
+    "user_set_states": lambda df: df.select("date", "user_id").distinct(),
+    "starter_set_states": lambda df: df.select("date", "user_id").distinct(),
+}
+
+
 @dataclass(frozen=True)
 class StateStore:
-    """Locations of the four state tables under one root folder."""
+    """Locations of the state tables under one root folder.
+
+    ``base`` is an optional folded snapshot of the batches up to ``base_upto``;
+    reads then take the snapshot plus this store's later batches, so a
+    long-running stream does not read an ever-growing number of batch
+    partitions.
+    """
 
     root: str
+    base: StateStore | None = None
+    base_upto: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -58,7 +76,27 @@ class StateStore:
         self.write_batch(rollups.all_states(events), batch_id)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_table(spark, self.path(name), STATE_SCHEMAS[name])
+        live = read_table(spark, self.path(name), STATE_SCHEMAS[name])
+        if self.base is None:
+            return live
+        return self.base.read(spark, name).unionByName(live.where(F.col("batch_id") > F.lit(self.base_upto)))
+
+    def fold(self, spark: SparkSession, target_root: str, upto_batch: int) -> StateStore:
+        """Fold every batch up to ``upto_batch`` into one snapshot batch at ``target_root``.
+
+        Only committed batches should be folded.  The snapshot holds one row
+        per key (sums added, sketches united, user sets de-duplicated) under
+        batch id ``upto_batch``; this store's files are only read.  Returns the
+        layered store to read from (and keep writing later batches to).
+        """
+        snapshot = StateStore(target_root)
+        for name, fold in FOLDS.items():
+            rows = self.read(spark, name).where(F.col("batch_id") <= F.lit(int(upto_batch)))
+            cols = [f.name for f in STATE_SCHEMAS[name].fields]
+            out = fold(rows).withColumn("batch_id", F.lit(int(upto_batch)).cast("long")).select(*cols)
+            write_partitioned(out.repartition("date").sortWithinPartitions("date"), snapshot.path(name),
+                              STATE_PARTITIONS)
+        return StateStore(self.root, base=snapshot, base_upto=int(upto_batch))
 
     def read_days(self, spark: SparkSession, name: str, days) -> DataFrame:
         """States of the given days only (the filter reaches the Parquet scan)."""

@@ -132,3 +132,21 @@ def test_stream_jobs_on_the_odd_tables(spark, sf_odd):
     counts = rows_of(streams.late_event_daily_counts(spark, sf_odd))
     batch = M.stored_events(classify(read_source(spark, sf_odd, "topic_messages"), "avro"))
     assert counts == rows_of(batch.groupBy("date").agg(F.count(F.lit(1)).alias("events")))
+
+
+def test_folded_state_snapshot_reads_like_all_batches(spark, sf_odd):
+    from reelflow.operators import report
+    events = read_source(spark, sf_odd, "view_events")
+    parts = events.randomSplit([0.25, 0.25, 0.25, 0.25], seed=4)
+    root = new_run_dir(spark, "t-fold")
+    store = StateStore(f"{root}/live")
+    for i in range(3):
+        store.write_events_batch(parts[i], i)
+    layered = store.fold(spark, f"{root}/snap-1", upto_batch=1)
+    layered.write_events_batch(parts[3], 3)
+    want = rows_of(report.report_text(report.daily_report(events)))
+    assert rows_of(report.report_text(layered.report(spark))) == want
+    # Folding again over the layered store gives the same figures.
+    again = layered.fold(spark, f"{root}/snap-3", upto_batch=3)
+    assert rows_of(report.report_text(again.report(spark))) == want
+    assert again.read(spark, "movie_view_states").select("batch_id").distinct().count() == 1
