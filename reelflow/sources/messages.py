@@ -123,7 +123,11 @@ def quarantine_rows(classified: DataFrame, source: str) -> DataFrame:
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Append-or-replace rejected rows, partitioned by source and arrival day."""
+    """Append rejected rows of a batch job, partitioned by source and arrival day.
+
+    Batch jobs write to a folder of their own run; streams instead replace
+    their quarantine partition per micro-batch id (see ``streaming.ingest``).
+    """
     write_partitioned(rows, path, ["source", "arrival_date"], mode="append")
 
 
