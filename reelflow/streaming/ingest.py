@@ -1,7 +1,7 @@
 """Continuous ingest: topic -> decoded events -> event table, quarantine and rollup states.
 
-Each micro-batch is decoded once (persisted for the batch), then written four
-ways under its batch id: good events to the event table, bad messages to the
+Each micro-batch is decoded once (persisted for the batch), then written
+under its batch id: good events to the event table, bad messages to the
 quarantine with partition, offset and reason, and the rollup states (with
 the exact per-day user and starter sets).  Every write is a dynamic overwrite of
 (…, batch_id) partitions, so a batch that is replayed after a crash —
@@ -60,6 +60,8 @@ class IngestTables:
 
 
 def classify(messages: DataFrame, fmt: str) -> DataFrame:
+    """Decode ``avro`` or ``json`` messages and normalize their times; every message keeps a row,
+    with ``reason`` null when it can be stored."""
     if fmt == "avro":
         return M.normalize_wire_time(M.classify_avro_messages(messages))
     if fmt == "json":
@@ -102,6 +104,7 @@ def start_ingest(messages: DataFrame, fmt: str, tables: IngestTables, available_
 
 
 def quarantine(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """The rejected messages an ingest wrote, with partition, offset, reason, payload and batch id."""
     schema = T.StructType([f for f in S.REJECT.fields] + [T.StructField("arrived_at", T.TimestampType()),
                                                           T.StructField("batch_id", T.LongType())])
     return read_table(spark, tables.quarantine, schema)
