@@ -182,3 +182,20 @@ def test_event_day_compaction(spark, sf_small):
     assert once == rows_of(streamed.events(spark))
     compact_days(spark, streamed, compacted, days=[dt.date(2024, 4, 2)])
     assert rows_of(compacted.events(spark)) == once
+
+
+def test_tables_registered_in_the_catalog(spark, sf_small):
+    root = new_run_dir(spark, "t-catalog")
+    events = EventTable(f"{root}/view_events")
+    events.write(read_source(spark, sf_small, "view_events"))
+    store = StateStore(f"{root}/states")
+    backfill_states(read_source(spark, sf_small, "view_events"), store)
+    names = tables.register_catalog_tables(spark, {"view_events": events.path,
+                                                   "movie_view_states": store.path("movie_view_states")})
+    assert names == ["view_events", "movie_view_states"]
+    n = spark.sql("SELECT count(*) AS n FROM view_events WHERE date = DATE'2024-04-02'").first()["n"]
+    assert n == events.events(spark).where("date = DATE'2024-04-02'").count() > 0
+    views = spark.sql("SELECT sum(views_count) AS v FROM movie_view_states").first()["v"]
+    assert views == read_source(spark, sf_small, "view_events").where("event_type = 'VIEW_STARTED'").count()
+    spark.sql("DROP TABLE view_events")
+    spark.sql("DROP TABLE movie_view_states")
