@@ -37,7 +37,11 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
               .option("startingOffsets", "earliest"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    raw = reader.load()
+    return messages_from_kafka(reader.load(), value_as_text)
+
+
+def messages_from_kafka(raw: DataFrame, value_as_text: bool = False) -> DataFrame:
+    """Kafka source rows (key, value, topic, partition, offset, timestamp, ...) in the message layout."""
     value = F.col("value").cast("string") if value_as_text else F.col("value")
     return raw.select(F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
                       F.col("key").alias("msg_key"), value.alias("msg_value"),

@@ -57,3 +57,19 @@ def test_adhoc_sql_with_bound_parameters(spark, sf_small):
     assert got == direct
     preview = adhoc_sql(spark, "SELECT * FROM view_events LIMIT 10")
     assert preview.count() == 10
+
+
+def test_kafka_rows_map_to_the_message_layout(spark):
+    from reelflow.sources import messages as M
+    from reelflow.streaming.sources import messages_from_kafka
+    t = dt.datetime(2024, 4, 1, 8, tzinfo=dt.timezone.utc)
+    body = ('{"event_id": "e", "user_id": "u", "movie_id": "m", "event_type": "LIKED", '
+            '"timestamp": "2024-04-01T07:59:00Z", "device_type": "TV", "session_id": "s"}')
+    # Made-up rows in the shape of Kafka source records.
+    raw = spark.createDataFrame([(b"u", body.encode(), "movie-events", 2, 41, t, 0)],
+                                "key binary, value binary, topic string, partition int, offset bigint, "
+                                "timestamp timestamp, timestampType int")
+    messages = messages_from_kafka(raw, value_as_text=True)
+    assert messages.columns == ["topic_partition", "msg_offset", "msg_key", "msg_value", "arrived_at"]
+    stored = M.stored_events(M.normalize_wire_time(M.classify_json_messages(messages))).collect()
+    assert [(r["event_id"], r["date"]) for r in stored] == [("e", dt.date(2024, 4, 1))]
