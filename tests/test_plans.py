@@ -34,3 +34,10 @@ def test_projection_is_pruned(spark, sf_small):
     df = daily.processed_count(read_source(spark, sf_small, "view_events"))
     text = plan(df)
     assert "ReadSchema: struct<timestamp:timestamp>" in text
+
+
+def test_report_scans_raw_events_twice(spark, sf_small):
+    """Totals and retention share one per-(day, user) aggregate; only the top list scans again."""
+    df = report.daily_report(read_source(spark, sf_small, "view_events"))
+    text = plan(df)
+    assert text.count("FileScan parquet") == 2
