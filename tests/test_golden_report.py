@@ -96,3 +96,24 @@ def test_report_scan_of_requested_days_reads_day_plus_one_and_seven(spark):
     scoped = report.events_for_report(events, [D(2024, 3, 1)])
     got = run_report(spark, scoped)
     assert got[D(2024, 3, 1)][4:6] == EXPECTED[D(2024, 3, 1)][4:6]
+
+
+def test_late_first_event_in_the_last_micro_batch(spark):
+    from reelflow import schemas as S
+    from reelflow.session import new_run_dir
+    from reelflow.sources.states import StateStore
+    from reelflow.streaming import rollups as SR
+    from reelflow.streaming.sources import table_stream
+
+    lines = FIXTURE.splitlines()
+    early, late = lines[1:], lines[:1]  # e01 arrives last
+    folder = new_run_dir(spark, "t-fixture-late")
+    fixture_events(spark, early).select(*S.EVENT_COLUMNS).coalesce(1).write.parquet(f"{folder}/a")
+    fixture_events(spark, late).select(*S.EVENT_COLUMNS).coalesce(1).write.parquet(f"{folder}/b")
+    out = new_run_dir(spark, "t-fixture-late-out")
+    store = StateStore(f"{out}/states")
+    stream = table_stream(spark, f"{folder}/*", S.STORED_EVENT, max_files_per_trigger=1)
+    SR.start_rollups(stream, store, f"{out}/ck").awaitTermination()
+    assert store.read(spark, "type_count_states").select("batch_id").distinct().count() == 2
+    rep = report.report_text(store.report(spark, sorted(EXPECTED)))
+    assert_report({r["date"]: tuple(r[c] for c in rep.columns[1:]) for r in rep.collect()})
