@@ -16,7 +16,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "reelflow",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
 
     All days in this library are UTC days, so the session runs in UTC.  AQE is
@@ -38,6 +39,8 @@ def build_session(master: str | None = None, app_name: str = "reelflow",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if checkpoint_dir:
+        conf[CHECKPOINT_DIR_KEY] = checkpoint_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -25,7 +25,12 @@ DEFAULT_PARTITIONS = 3
 
 
 def key_partition(key_text: str, partitions: int):
-    """Topic partition of a text key: hash of the key modulo the partition count."""
+    """Topic partition of a text key: Spark's Murmur3 hash of the key modulo the partition count.
+
+    This places the offline topic's rows; when writing to Kafka the producer
+    assigns partitions itself from the key bytes, which keeps the same
+    guarantee (one key, one partition) with a different mapping.
+    """
     return F.pmod(F.hash(F.col(key_text)), F.lit(partitions)).cast("int")
 
 
