@@ -16,7 +16,7 @@ from ..operators.daily import with_day
 from ..session import enable_checkpoints, new_run_dir
 from ..sources.event_table import EventTable
 from ..sources.metrics_store import MetricsTable
-from ..sources.states import STATE_SCHEMAS
+from ..sources.states import STATE_SCHEMAS, StateStore
 from ..sources.tables import path_exists, read_source, source_path, write_partitioned
 
 
@@ -91,17 +91,24 @@ def event_days(events: DataFrame) -> list[dt.date]:
     return [r[0] for r in with_day(events).select("date").distinct().collect()]
 
 
-def refresh(spark: SparkSession, events: DataFrame, table: MetricsTable, days,
-            computed_at: dt.datetime | None = None) -> DataFrame:
-    """Recompute the five metrics of ``days`` from the events and upsert them.
+def refresh(spark: SparkSession, events: DataFrame | None, table: MetricsTable, days,
+            computed_at: dt.datetime | None = None, states: StateStore | None = None) -> DataFrame:
+    """Recompute the five metrics of ``days`` and upsert them.
 
-    Returns the run summary (date, processed).  The report (one row per day)
-    is checkpointed so the upsert and the summary read the same figures.
+    By default the figures come from the events (only the days, and the days
+    1 and 7 later, are read).  With ``states`` they come from the merged
+    rollup states and exact user sets instead, which give the same values
+    while reading a few rows per user and day.  Returns the run summary
+    (date, processed); the report (one row per day) is checkpointed so the
+    upsert and the summary read the same figures.
     """
     days = sorted(set(days))
     enable_checkpoints(spark)
-    scoped = report.events_for_report(events, days)
-    rep = report.daily_report(scoped, report.days_frame(spark, days)).checkpoint(eager=True)
+    if states is not None:
+        rep = states.report(spark, days).checkpoint(eager=True)
+    else:
+        scoped = report.events_for_report(events, days)
+        rep = report.daily_report(scoped, report.days_frame(spark, days)).checkpoint(eager=True)
     table.upsert(report.metric_rows(rep), computed_at)
     return rep.select("date", "processed")
 

@@ -199,3 +199,20 @@ def test_tables_registered_in_the_catalog(spark, sf_small):
     assert views == read_source(spark, sf_small, "view_events").where("event_type = 'VIEW_STARTED'").count()
     spark.sql("DROP TABLE view_events")
     spark.sql("DROP TABLE movie_view_states")
+
+
+def test_refresh_from_states_equals_refresh_from_events(spark, sf_small):
+    events = read_source(spark, sf_small, "view_events")
+    store = StateStore(new_run_dir(spark, "t-refresh-states"))
+    backfill_states(events, store)
+    days = [dt.date(2024, 4, 2), dt.date(2024, 4, 9), dt.date(2031, 1, 1)]
+    from_events = MetricsTable(new_run_dir(spark, "t-rf-e"))
+    from_states = MetricsTable(new_run_dir(spark, "t-rf-s"))
+    a = rows_of(tables.refresh(spark, events, from_events, days))
+    b = rows_of(tables.refresh(spark, None, from_states, days, states=store))
+    assert a == b
+
+    def values(t):
+        return {(r[0], r[1]): r[2] for r in t.read(spark).collect()}
+
+    assert values(from_events) == values(from_states)
