@@ -79,3 +79,10 @@ def test_every_day_report_has_five_metrics_and_one_row_per_day(spark, sf_small):
     rep = report.metric_rows(report.daily_report(read_source(spark, sf_small, "view_events")))
     per_day = rep.groupBy("metric_date").agg(F.count_distinct("metric_name").alias("n"))
     assert per_day.where("n != 5").count() == 0
+
+
+def test_sketch_states_estimate_the_exact_daily_users(spark, sf_odd):
+    from reelflow.plans import rollups
+    states = {r["date"]: r["estimate"] for r in rollups.dau_sketch_states(spark, sf_odd).collect()}
+    exact = {r["date"]: r["dau"] for r in metrics.daily_active_users(spark, sf_odd).collect()}
+    assert states == exact
