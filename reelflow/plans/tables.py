@@ -167,21 +167,23 @@ FROM daily_metrics GROUP BY metric_date
 """
 
 
-def register_catalog_tables(spark: SparkSession, locations: dict[str, str]) -> list[str]:
+def register_catalog_tables(spark: SparkSession, locations: dict[str, str], prefix: str = "") -> list[str]:
     """Register existing table folders in the session catalog so SQL can name them.
 
     Each is an external Parquet table (``CREATE TABLE IF NOT EXISTS ... USING
-    parquet PARTITIONED BY ... LOCATION``); its partitions are then
-    recovered from the folder layout.  Already registered names are left as
-    they are.
+    parquet PARTITIONED BY ... LOCATION``) named ``prefix`` + table name; its
+    partitions are then recovered from the folder layout.  Already registered
+    names are left as they are.  A temporary view of the same name would
+    shadow the table, hence the optional prefix.
     """
     schemas = table_schemas()
     done = []
     for name, path in locations.items():
         parts = table_partitions(name)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas[name].fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet "
+        table = f"{prefix}{name}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{table}` ({cols}) USING parquet "
                   f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
-        done.append(name)
+        spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
+        done.append(table)
     return done

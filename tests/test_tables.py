@@ -191,14 +191,15 @@ def test_tables_registered_in_the_catalog(spark, sf_small):
     store = StateStore(f"{root}/states")
     backfill_states(read_source(spark, sf_small, "view_events"), store)
     names = tables.register_catalog_tables(spark, {"view_events": events.path,
-                                                   "movie_view_states": store.path("movie_view_states")})
-    assert names == ["view_events", "movie_view_states"]
-    n = spark.sql("SELECT count(*) AS n FROM view_events WHERE date = DATE'2024-04-02'").first()["n"]
+                                                   "movie_view_states": store.path("movie_view_states")},
+                                           prefix="catalog_")
+    assert names == ["catalog_view_events", "catalog_movie_view_states"]
+    n = spark.sql("SELECT count(*) AS n FROM catalog_view_events WHERE date = DATE'2024-04-02'").first()["n"]
     assert n == events.events(spark).where("date = DATE'2024-04-02'").count() > 0
-    views = spark.sql("SELECT sum(views_count) AS v FROM movie_view_states").first()["v"]
+    views = spark.sql("SELECT sum(views_count) AS v FROM catalog_movie_view_states").first()["v"]
     assert views == read_source(spark, sf_small, "view_events").where("event_type = 'VIEW_STARTED'").count()
-    spark.sql("DROP TABLE view_events")
-    spark.sql("DROP TABLE movie_view_states")
+    spark.sql("DROP TABLE catalog_view_events")
+    spark.sql("DROP TABLE catalog_movie_view_states")
 
 
 def test_refresh_from_states_equals_refresh_from_events(spark, sf_small):
