@@ -229,15 +229,16 @@ FROM s CROSS JOIN o LEFT JOIN hits h ON h.date = s.date AND h.offset_days = o.of
 """
 
 
-def daily_report(spark: SparkSession, source_dir: str, days=None) -> DataFrame:
-    """The full report; ``days`` (an iterable of dates) restricts the scan to what those days read."""
+def daily_report(spark: SparkSession, source_dir: str, days=None, k: int = 10) -> DataFrame:
+    """The full report; ``days`` (an iterable of dates) restricts the scan to what those days read,
+    ``k`` is the length of the top list."""
     events = view_events(spark, source_dir)
     report_days = None
     if days is not None:
         days = list(days)
         events = report.events_for_report(events, days)
         report_days = report.days_frame(spark, days)
-    return report.report_text(report.daily_report(events, report_days))
+    return report.report_text(report.daily_report(events, report_days, k))
 
 
 DAILY_REPORT_SQL = _COHORT + """
@@ -269,11 +270,11 @@ FROM daily LEFT JOIN r USING (date) LEFT JOIN top USING (date)
 """
 
 
-def metric_rows(spark: SparkSession, source_dir: str, days=None) -> DataFrame:
+def metric_rows(spark: SparkSession, source_dir: str, days=None, k: int = 10) -> DataFrame:
     events = view_events(spark, source_dir)
     report_days = None
     if days is not None:
         days = list(days)
         events = report.events_for_report(events, days)
         report_days = report.days_frame(spark, days)
-    return report.metric_rows(report.daily_report(events, report_days))
+    return report.metric_rows(report.daily_report(events, report_days, k))
