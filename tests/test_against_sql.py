@@ -56,3 +56,9 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert rows_of(job(spark, path)) == duck(path, sql)
+
+
+def test_report_top_list_length_is_a_parameter(spark, sf_small):
+    sql = metrics.DAILY_REPORT_SQL.replace("WHERE pos <= 10", "WHERE pos <= 3")
+    assert "pos <= 3" in sql
+    assert rows_of(metrics.daily_report(spark, sf_small, k=3)) == duck(sf_small, sql)
