@@ -150,3 +150,26 @@ def test_folded_state_snapshot_reads_like_all_batches(spark, sf_odd):
     again = layered.fold(spark, f"{root}/snap-3", upto_batch=3)
     assert rows_of(report.report_text(again.report(spark))) == want
     assert again.read(spark, "movie_view_states").select("batch_id").distinct().count() == 1
+
+
+def test_json_ingest_restart_after_a_crash_equals_one_run(spark, sf_small):
+    msgs = read_source(spark, sf_small, "json_messages")
+    folder = split_files(spark, msgs, "arrived_at", 3)
+    crashed = IngestTables(new_run_dir(spark, "t-json-crash"))
+
+    def crash(step, batch_id):
+        if step == "quarantine" and batch_id == 2:
+            raise RuntimeError("crash after the quarantine write")
+
+    q = start_ingest(table_stream(spark, folder, S.JSON_MESSAGE, max_files_per_trigger=1), "json", crashed,
+                     on_write=crash)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    start_ingest(table_stream(spark, folder, S.JSON_MESSAGE, max_files_per_trigger=1), "json", crashed) \
+        .awaitTermination()
+    batch = M.stored_events(classify(msgs, "json"))
+    assert rows_of(crashed.stored_events(spark)) == rows_of(batch)
+    merged = rollups.merge_type_counts(crashed.states.read(spark, "type_count_states"))
+    assert rows_of(merged) == rows_of(rollups.merge_type_counts(rollups.type_count_state(batch)))
