@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reelflow.llm import decontamination, digest_index, mixing, simhash
+from reelflow.llm import decontamination, digest_index, language, mixing, resampling, secret_ledger, simhash
 from reelflow.session import new_run_dir
 
 
@@ -34,3 +34,33 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: SimHash fingerprint and near-duplicate component."""
     return simhash.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def quality_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: importance weight towards documents labelled good and not toxic, and whether it is drawn."""
+    good = _table(spark, source_dir, "labels").where("quality = 1 AND toxic = 0")
+    return resampling.resample(_table(spark, source_dir, "documents"), good)
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: credentials found in its text, scanned through a new ledger."""
+    ledger = secret_ledger.BlobLedger(spark, new_run_dir(spark, "secret-ledger"))
+    found = ledger.scan(_table(spark, source_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(findings: Column | str) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    base = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed("findings").alias("spans"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: predicted language, learned from three quarters of the labelled documents."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language.fit(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
