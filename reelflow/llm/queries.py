@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reelflow.llm import decontamination, digest_index, language, mixing, resampling, secret_ledger, simhash
+from reelflow.llm import decontamination, digest_index, language, mixing, resampling, secret_ledger, simhash, suffixes
 from reelflow.session import new_run_dir
 
 
@@ -64,3 +64,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = language.fit(docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: bytes removed because 100-byte strings through them occurred earlier, and what is left."""
+    found = suffixes.remove_repeats(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
