@@ -16,8 +16,8 @@ SECONDS_PER_DAY = 86400
 
 # Accepted wire time forms: ISO-8601 with 'T', optional fraction of up to six
 # digits and Z or an offset; or zoneless 'yyyy-MM-dd HH:mm:ss' read as UTC.
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
-ZONELESS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
+ZONELESS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def utc_day(ts: Column) -> Column:

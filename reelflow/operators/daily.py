@@ -59,9 +59,10 @@ def user_sketch_key(user: Column) -> Column:
     return F.concat(F.lit("u"), user)
 
 
-# log2 of the Theta sketch size.  With 2^16 entries a sketch is exact up to
-# 65,536 distinct users and has about 0.4% relative standard error beyond.
-SKETCH_LG_K = 16
+# log2 of the Theta sketch size.  With 2^18 entries a sketch is exact up to
+# 262,144 distinct users and has about 0.2% relative standard error beyond, so an error
+# of 1% is five standard errors away even on the worst of many days.
+SKETCH_LG_K = 18
 
 
 def daily_active_users_approx(events: DataFrame) -> DataFrame:

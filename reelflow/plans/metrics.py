@@ -141,10 +141,9 @@ def lookup_landed_events(spark: SparkSession, source_dir: str, ids: DataFrame |
     if ids is None:
         stored = events.select("event_id")
         ids = stored.union(stored.select(F.concat("event_id", F.lit("-unpublished")).alias("event_id")))
-    # Both sides are de-duplicated first (map-side), so many stored copies of one id never
-    # meet in a single task.
-    landed = events.select("event_id").distinct()
-    return ids.select("event_id").distinct().join(landed, "event_id", "left_semi")
+    # Events are matched with the list before they are de-duplicated, so a short list is
+    # broadcast and only its own matches are exchanged.
+    return events.select("event_id").join(ids.select("event_id").distinct(), "event_id", "left_semi").distinct()
 
 
 LOOKUP_LANDED_EVENTS_SQL = """

@@ -17,7 +17,7 @@ from ..sources import requests as R
 from ..sources.event_table import EventTable
 from ..sources.states import StateStore
 from ..sources.tables import read_source, write_partitioned
-from ..sources.topic import TopicFolder
+from ..sources.topic import KafkaTopic, TopicFolder
 from ..streaming.ingest import classify
 from .messages import ENRICH_REQUESTS_SQL, JSON_STORED_EVENTS_SQL
 
@@ -55,7 +55,7 @@ def generate_and_publish_sessions(spark: SparkSession, source_dir: str, users: i
     return topic.publish(spark, rows, "user_id", ["timestamp", "user_id", "event_id"])
 
 
-def publish_requests(spark: SparkSession, requests: DataFrame, topic: TopicFolder, rejects_path: str,
+def publish_requests(spark: SparkSession, requests: DataFrame, topic: TopicFolder | KafkaTopic, rejects_path: str,
                      schema_id: int = S.WIRE_SCHEMA_ID) -> DataFrame:
     """Validate, enrich, encode and publish; returns one receipt per accepted request.
 
@@ -86,9 +86,15 @@ def publish_event_requests(spark: SparkSession, source_dir: str) -> DataFrame:
                             TopicFolder(f"{root}/topic"), f"{root}/rejects")
 
 
-def load_id_of(source: str) -> int:
-    """A stable batch id for a history load of ``source`` (negative, so it never meets a stream batch id)."""
-    return -(zlib.crc32(source.encode("utf-8")) + 2)
+def load_id_of(messages: DataFrame) -> int:
+    """A batch id for a history load, negative so that it never meets a stream's.
+
+    It follows from the positions of the messages delivered, so a rerun gets the
+    same id however its path is written, and another delivery gets another.
+    """
+    places = F.xxhash64("topic_partition", "msg_offset", "arrived_at")
+    count, mixed = messages.agg(F.count("*"), F.bit_xor(places)).first()
+    return -(zlib.crc32(f"{count}:{mixed}".encode()) + 2)
 
 
 def load_history(spark: SparkSession, messages: DataFrame, table: EventTable, store: StateStore,
@@ -118,6 +124,6 @@ LOAD_EVENT_HISTORY_SQL = JSON_STORED_EVENTS_SQL
 def load_event_history(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "history")
     table = EventTable(f"{root}/events", by_batch=True)
-    load_history(spark, read_source(spark, source_dir, "json_messages"), table, StateStore(f"{root}/states"),
-                 f"{root}/quarantine", load_id_of(f"{source_dir}/json_messages"))
+    messages = read_source(spark, source_dir, "json_messages")
+    load_history(spark, messages, table, StateStore(f"{root}/states"), f"{root}/quarantine", load_id_of(messages))
     return table.events(spark)

@@ -4,16 +4,16 @@ metrics upsert and the metric refresh runs."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas as S
 from ..operators import report
-from ..functions.timeexpr import utc_day
 from ..operators.daily import with_day
-from ..session import enable_checkpoints, new_run_dir
+from ..session import enable_checkpoints, new_run_dir, shared_dir
 from ..sources.event_table import EventTable
 from ..sources.metrics_store import MetricsTable
 from ..sources.states import STATE_SCHEMAS, StateStore
@@ -49,6 +49,13 @@ def table_partitions(name: str) -> list[str]:
     return ["batch_id"]
 
 
+def write_empty(spark: SparkSession, path: str, schema: T.StructType, partitions: list[str]) -> None:
+    """An empty partitioned table that plain Parquet readers can open: one file without rows holds its columns."""
+    stored = T.StructType([f for f in schema.fields if f.name not in partitions])
+    inside = "/".join(f"{p}=__HIVE_DEFAULT_PARTITION__" for p in partitions)
+    spark.createDataFrame([], stored).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{inside}")
+
+
 def init_tables(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
     """Create each table that is absent as an empty, typed, partitioned table.
 
@@ -61,8 +68,7 @@ def init_tables(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
         path = locations[name]
         created = False
         if not path_exists(spark, path):
-            empty = spark.createDataFrame([], schemas[name])
-            write_partitioned(empty, path, table_partitions(name))
+            write_empty(spark, path, schemas[name], table_partitions(name))
             created = True
         results.append((name, created))
     return spark.createDataFrame(results, "table_name string, created boolean")
@@ -71,9 +77,10 @@ def init_tables(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
 def init_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set up tables where the landed tables already exist: the event table, three
     state tables and the metrics table are found; the user-sketch state table
-    is created in a fresh folder."""
+    is created under the shared work folder, where a later run finds it."""
     locations = {name: source_path(source_dir, name) for name in TABLE_NAMES if name != "user_sketch_states"}
-    locations["user_sketch_states"] = f"{new_run_dir(spark, 'tables')}/user_sketch_states"
+    locations["user_sketch_states"] = (
+        f"{shared_dir(spark)}/tables-{hashlib.md5(source_dir.encode()).hexdigest()[:12]}/user_sketch_states")
     return init_tables(spark, locations)
 
 
@@ -129,18 +136,17 @@ def refresh_daily_metrics(spark: SparkSession, source_dir: str, days=None) -> Da
     return table.read(spark)
 
 
-def refresh_yesterday(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def refresh_yesterday(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                      table: MetricsTable | None = None) -> DataFrame:
     """The scheduled run: refresh the day before ``as_of`` and return (date, processed, elapsed_seconds).
 
-    ``as_of`` defaults to the day after the newest landed event, i.e. the
-    morning after the last day of data.
+    ``as_of`` defaults to today in UTC.  ``table`` is the lasting metrics table to
+    update; without it a copy of the landed one is used.
     """
     started = time.monotonic()
-    table = seeded_metrics_table(spark, source_dir)
+    table = table or seeded_metrics_table(spark, source_dir)
     events = read_source(spark, source_dir, "view_events")
-    if as_of is None:
-        as_of = events.agg(utc_day(F.max("timestamp"))).first()[0] + dt.timedelta(days=1)
-    target = as_of - dt.timedelta(days=1)
+    target = (as_of or dt.datetime.now(dt.timezone.utc).date()) - dt.timedelta(days=1)
     summary = refresh(spark, events, table, [target]).collect()
     processed = summary[0]["processed"] if summary else 0
     elapsed = time.monotonic() - started

@@ -61,6 +61,7 @@ def classify_json_messages(messages: DataFrame) -> DataFrame:
     values are only meaningful on good rows.
     """
     keep = ["topic_partition", "msg_offset", "arrived_at", "msg_value"]
+    J.allow_repeated_fields(messages.sparkSession)
     parsed = messages.select(*keep, J.parse_object(F.col("msg_value")).alias("_v"))
     checked = check_wire_json(parsed, "_v", WIRE_STRINGS, keep)
     return checked.select(*keep, *S.EVENT_COLUMNS, "reason")

@@ -78,9 +78,10 @@ class MetricsTable:
         rerun rewrites the same partitions, so retrying is safe.
         """
         computed_at = computed_at or dt.datetime.now(dt.timezone.utc)
-        check_unique_keys(updates)
         spark = updates.sparkSession
         enable_checkpoints(spark)
+        updates = updates.select(*KEY, "value").checkpoint(eager=True)  # read by the check and by the merge
+        check_unique_keys(updates)
         stamped = updates.select(*KEY, "value", F.lit(computed_at).cast("timestamp").alias("computed_at"))
         days = stamped.select("metric_date").distinct()
         kept = (self.read(spark).join(days, "metric_date", "left_semi")

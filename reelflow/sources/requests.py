@@ -30,6 +30,7 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     join can be split by adaptive skew handling (a window could not).
     """
     keep = ["request_id", "batch_no", "batch_pos", "received_at", "body"]
+    J.allow_repeated_fields(requests.sparkSession)
     parsed = requests.select(*keep, J.parse_object(F.col("body")).alias("_v"))
     out = check_wire_json(parsed, "_v", REQUEST_STRINGS, keep)
     out = out.withColumn("valid", F.col("reason").isNull())

@@ -46,6 +46,13 @@ FOLDS = {
 }
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows clustered by day and key for writing; a day with many users or movies is split over tasks."""
+    keys = ["date", *(c for c in ("user_id", "movie_id", "event_type") if c in rows.columns)]
+    cut = rows.repartitionByRange(*keys) if len(keys) > 1 else rows.repartition(*keys)
+    return cut.sortWithinPartitions(*keys)
+
+
 @dataclass(frozen=True)
 class StateStore:
     """Locations of the state tables under one root folder.
@@ -68,9 +75,7 @@ class StateStore:
         for name, df in states.items():
             cols = [f.name for f in STATE_SCHEMAS[name].fields]
             out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).select(*cols)
-            order = ["date", "user_id"] if "user_id" in cols else ["date"]
-            write_partitioned(out.repartition("date").sortWithinPartitions(*order), self.path(name),
-                              STATE_PARTITIONS)
+            write_partitioned(spread(out), self.path(name), STATE_PARTITIONS)
 
     def write_events_batch(self, events: DataFrame, batch_id: int) -> None:
         self.write_batch(rollups.all_states(events), batch_id)
@@ -94,8 +99,7 @@ class StateStore:
             rows = self.read(spark, name).where(F.col("batch_id") <= F.lit(int(upto_batch)))
             cols = [f.name for f in STATE_SCHEMAS[name].fields]
             out = fold(rows).withColumn("batch_id", F.lit(int(upto_batch)).cast("long")).select(*cols)
-            write_partitioned(out.repartition("date").sortWithinPartitions("date"), snapshot.path(name),
-                              STATE_PARTITIONS)
+            write_partitioned(spread(out), snapshot.path(name), STATE_PARTITIONS)
         return StateStore(self.root, base=snapshot, base_upto=int(upto_batch))
 
     def read_days(self, spark: SparkSession, name: str, days) -> DataFrame:

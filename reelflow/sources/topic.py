@@ -60,6 +60,21 @@ class TopicFolder:
         return out
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic on a Kafka broker, published to like a ``TopicFolder``."""
+
+    bootstrap_servers: str
+    name: str
+
+    def ordered(self, rows: DataFrame, key_text: str, order_cols: list[str]) -> DataFrame:
+        """Rows as they are sent: one task holds all rows of a key, in order."""
+        return rows.repartition(key_text).sortWithinPartitions(key_text, *order_cols)
+
+    def publish(self, spark: SparkSession, rows: DataFrame, key_text: str, order_cols: list[str]) -> None:
+        write_kafka(self.ordered(rows, key_text, order_cols), self.bootstrap_servers, self.name)
+
+
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish (msg_key, msg_value) rows to Kafka; needs the Kafka connector."""
     (messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))

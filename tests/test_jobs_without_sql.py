@@ -37,7 +37,10 @@ def test_preview_rows_are_stored_rows(spark, sf_odd):
 
 
 def test_refresh_yesterday_counts_the_target_day(spark, sf_small):
-    row = tables.refresh_yesterday(spark, sf_small).first()
+    metrics_table = tables.seeded_metrics_table(spark, sf_small)
+    row = tables.refresh_yesterday(spark, sf_small, dt.date(2024, 5, 3), metrics_table).first()
+    assert metrics_table.read(spark).where(F.col("metric_date") == row["date"]).count() == 5
+    assert tables.refresh_yesterday(spark, sf_small).first()["processed"] == 0  # no event is from yesterday
     events = read_source(spark, sf_small, "view_events")
     start = dt.datetime.combine(row["date"], dt.time(), dt.timezone.utc)
     expected = events.where((F.col("timestamp") >= F.lit(start))

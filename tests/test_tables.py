@@ -48,8 +48,9 @@ def test_init_tables_twice(spark, sf_small):
     second = dict(tables.init_tables(spark, locations).collect())
     assert all(first.values()) and not any(second.values())
     assert MetricsTable(locations["daily_metrics"]).read(spark).count() == 0
-    job = dict(tables.init_tables_job(spark, sf_small).collect())
-    assert job == {n: n == "user_sketch_states" for n in tables.TABLE_NAMES}
+    assert all(spark.read.parquet(path).count() == 0 for path in locations.values())
+    job, again = (dict(tables.init_tables_job(spark, sf_small).collect()) for _ in range(2))
+    assert job == {n: n == "user_sketch_states" for n in tables.TABLE_NAMES} and not any(again.values())
 
 
 def test_upsert_replaces_only_written_keys(spark, sf_small):
