@@ -187,7 +187,7 @@ def identify(docs: DataFrame, model: PieceModel | None) -> DataFrame:
 
         def add(total: np.ndarray, owners: list[int], sizes: list[int], found: list[str]) -> None:
             nonlocal table
-            new = list(set(found) - known.keys())
+            new = [w for w in set(found) if w not in known]
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
                 new = list(set(found))

@@ -39,8 +39,9 @@ class Features:
             tokens = TOKEN.findall(text[at:at + BLOCK])
             if len(self.hashes) > CACHED_TOKENS:
                 self.hashes.clear()
-            for t in set(tokens) - self.hashes.keys():
-                self.hashes[t] = xxhash.xxh64_intdigest(t)
+            for t in set(tokens):
+                if t not in self.hashes:
+                    self.hashes[t] = xxhash.xxh64_intdigest(t)
             ones = np.fromiter(map(self.hashes.__getitem__, tokens), np.uint64, len(tokens))
             joined = np.concatenate((last, ones))
             twos = joined[:-1] * np.uint64(0x9E3779B97F4A7C15) + joined[1:]
@@ -51,11 +52,17 @@ class Features:
 def bucket_counts(texts: DataFrame) -> np.ndarray:
     """How often each bucket occurs in all rows of the ``text`` column."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, features = np.zeros(BUCKETS, np.int64), Features()
+        total, features, held, size = np.zeros(BUCKETS, np.int64), Features(), [], 0
         for batch in batches:
             for text in batch.column(0):
                 for found in features.of(text.as_py()):
-                    total += np.bincount(found.astype(np.int64), minlength=BUCKETS)
+                    held.append(found)
+                    size += len(found)
+                    if size > BLOCK:
+                        total += np.bincount(np.concatenate(held).astype(np.int64), minlength=BUCKETS)
+                        held, size = [], 0
+        if held:
+            total += np.bincount(np.concatenate(held).astype(np.int64), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
