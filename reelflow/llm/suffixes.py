@@ -70,19 +70,18 @@ def suffix_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for text in texts:
         base.append(total)
         total += len(text) + 1
-    prefix: list[bytes] = [b""] * total  # longest Lyndon prefix of each suffix
+    prefix: list[bytes] = []  # longest Lyndon prefix of each suffix
     child, sibling = [-1] * total, [-1] * total  # suffixes that end their prefix where this one starts
     for text, first in zip(texts, base):
-        last = first + len(text)
-        after = [0] * len(text)
+        words, after = [b""] * (len(text) + 1), [0] * len(text)
         for i in range(len(text) - 1, -1, -1):
             word, j = text[i:i + 1], i + 1
-            while first + j < last and word < prefix[first + j]:
+            while word < words[j]:  # never at the end, whose word is empty
                 j = after[j]
                 word = text[i:j]
-            after[i] = j
-            prefix[first + i] = word
+            words[i], after[i] = word, j
             sibling[first + i], child[first + j] = child[first + j], first + i
+        prefix += words
     sizes, place, slot = Counter(prefix), len(texts), {}
     del sizes[b""]
     for word in sorted(sizes):
@@ -123,6 +122,24 @@ def repeats(places: list[tuple[int, int]], texts: list[bytes], length: int = LEN
     return [(places[t][0], a, b) for t, at in found.items() for a, b in _runs(sorted(at), length)]
 
 
+def candidates(texts: list[bytes], anchor_at: list[int], length: int = LENGTH) -> list[int]:
+    """Numbers of the texts around one anchor that may share a string of ``length`` bytes through it with another.
+
+    Such a string reaches some way to the left of the anchor and the rest to the
+    right.  The four parts that it must hold, one for each quarter of the ways,
+    are compared; a text of which no part occurs again is left out.
+    """
+    width = anchor_width(length)
+    reach = length - width
+    ways = [q * (reach + 1) // 4 for q in range(5)]
+    parts = [{(q, text[max(at - ways[q], 0):at + width + reach - ways[q + 1] + 1]) for q in range(4)} if at >= 0 else None
+             for text, at in zip(texts, anchor_at)]
+    if None in parts:
+        return list(range(len(texts)))
+    times = Counter(p for found in parts for p in found)
+    return [i for i, found in enumerate(parts) if any(times[p] > 1 for p in found)]
+
+
 def _runs(starts: list[int], length: int) -> Iterator[tuple[int, int]]:
     """Spans covered by strings at the sorted ``starts``."""
     begin = end = None
@@ -190,14 +207,26 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "doc_id", "start", "end"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
-            data, spans = text.as_py(), spans.as_py()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([s["key"] for s in spans], pa.int64()), pa.array([doc] * len(spans), pa.int64()),
-                 pa.array([s["start"] for s in spans], pa.int64()),
-                 pa.array([data[s["start"]:s["end"]] for s in spans], pa.binary())], ["key", "doc_id", "start", "part"])
+PARTS = "key long, doc_id long, start long, anchor_at long, part binary"
+
+
+def _cut(docs: DataFrame, length: int) -> DataFrame:
+    """The bytes of each span of (doc_id, text, spans), and where in them the anchor is (-1: unknown)."""
+    reach = length - anchor_width(length)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
+                data, rows = text.as_py(), []
+                for s in spans.as_py():
+                    start, end = s["start"], s["end"]
+                    anchor_at = reach if start else end - length if end < len(data) else -1
+                    rows.append((s["key"], doc, start, anchor_at, data[start:end]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.binary() if i == 4 else pa.int64()) for i, c in enumerate(zip(*rows))],
+                    [n.split()[0] for n in PARTS.split(", ")])
+
+    return docs.mapInArrow(cut, PARTS)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -212,24 +241,25 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = written(_surroundings(docs, length).repartition("key").sortWithinPartitions(
         "key", "around", "doc_id", "place").mapInArrow(_compare, SPANS), "repeated-surroundings")
     differing = found.where("key IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("spans"))
-    parts = docs.join(differing, "doc_id").mapInArrow(_cut, "key long, doc_id long, start long, part binary")
+    parts = _cut(docs.join(differing, "doc_id"), length)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, places, texts = None, [], []
+        key, rows = None, []
 
-        def finish() -> pa.RecordBatch:
-            return _table([list(c) for c in zip(*repeats(places, texts, length))] or [[], [], []], "doc_id long, start long, end long")
+        def finish() -> Iterator[pa.RecordBatch]:
+            chosen = candidates([r[3] for r in rows], [r[2] for r in rows], length) if len(rows) > 1 else []
+            if chosen:
+                found = repeats([rows[i][:2] for i in chosen], [rows[i][3] for i in chosen], length)
+                if found:
+                    yield _table([list(c) for c in zip(*found)], "doc_id long, start long, end long")
 
         for batch in batches:
-            for k, doc, start, part in zip(*(c.to_pylist() for c in batch.columns)):
+            for k, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if k != key:
-                    if len(texts) > 1:
-                        yield finish()
-                    key, places, texts = k, [], []
-                places.append((doc, start))
-                texts.append(part)
-        if len(texts) > 1:
-            yield finish()
+                    yield from finish()
+                    key, rows = k, []
+                rows.append(row)
+        yield from finish()
 
     sorted_parts = parts.repartition("key").sortWithinPartitions("key")
     return found.where("key IS NULL").select("doc_id", "start", "end").unionByName(
