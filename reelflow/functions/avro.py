@@ -55,7 +55,9 @@ def varint_hex(zz: Column) -> Column:
 
 
 def varint_bytes(zz: Column) -> Column:
-    return F.unhex(varint_hex(zz))
+    """The varint as bytes; values of one byte, as most lengths are, come from a table."""
+    one_byte = F.array(*[F.lit(bytearray([i])) for i in range(128)])
+    return F.when(zz < 128, F.get(one_byte, zz.cast("int"))).otherwise(F.unhex(varint_hex(zz)))
 
 
 def string_bytes(s: Column) -> Column:

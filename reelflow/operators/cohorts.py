@@ -3,8 +3,8 @@
 A day's cohort is everyone with a VIEW_STARTED row that day (not only new
 users).  A member is retained at offset n when they are also in the cohort of
 day + n.  Retention for all days and offsets works on one row per (day, user)
-(``per_user_day``): a window per user, ordered by day number, looks exactly n
-days ahead with a [n, n] range frame.  A user has at most one row per day, so
+(``per_user_day``): a window per user, ordered by day number, gathers the start
+days ahead into a bit mask.  A user has at most one row per day, so
 each window group is bounded by the calendar however active the user is, no
 pairs of days are formed, and the raw events are aggregated only once.
 """
@@ -31,8 +31,8 @@ def cohort_size(events: DataFrame) -> DataFrame:
 def cohort_size_approx(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct starters per day from a Theta sketch.
 
-    At lg_k 16 the sketch is exact up to 65,536 starters and has about 0.4%
-    relative standard error beyond, so a 2% bound is five standard errors.
+    At lg_k 18 the sketch is exact up to 262,144 starters and has about 0.2%
+    relative standard error beyond.
     """
     return (with_day(events).where(is_start()).groupBy("date")
             .agg(F.theta_sketch_estimate(F.theta_sketch_agg(user_sketch_key(F.col("user_id")), lg_k))
@@ -69,15 +69,22 @@ def retention_curve(events: DataFrame, max_offset: int = 28) -> DataFrame:
 def with_return_flags(per_user: DataFrame, offsets=(1, 7)) -> DataFrame:
     """Add ``back_<n>`` to per-(day, user) rows: 1 when the user also started a view exactly n days later.
 
-    A window per user ordered by day number with the frame [n, n] looks at the
-    one row n days ahead.  A user has at most one row per day here, so a window
-    group is bounded by the calendar however many events the user has, and no
-    pairs of days are formed.
+    A window per user ordered by day number sets one bit for each start day
+    ahead, at the day number modulo 64.  One frame serves up to 64 neighbouring
+    offsets, in which no two days share a bit.  A user has at most one row per
+    day here, so a window group is bounded by the calendar however many events
+    the user has, and no pairs of days are formed.
     """
-    w = Window.partitionBy("user_id").orderBy(F.unix_date("date"))
-    started = (F.col("starts") > 0).cast("int")
-    return per_user.withColumns({f"back_{n}": F.coalesce(F.max(started).over(w.rangeBetween(n, n)), F.lit(0))
-                                 for n in offsets})
+    day = F.unix_date("date")
+    w = Window.partitionBy("user_id").orderBy(day)
+    start_bit = F.when(F.col("starts") > 0, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64))))
+    blocks: dict[int, list[int]] = {}
+    for n in offsets:
+        blocks.setdefault(n // 64, []).append(n)
+    masks = {f"_starts_{b}": F.coalesce(F.bit_or(start_bit).over(w.rangeBetween(min(ns), max(ns))), F.lit(0).cast("long"))
+             for b, ns in blocks.items()}
+    flags = {f"back_{n}": F.getbit(F.col(f"_starts_{n // 64}"), F.pmod(day + F.lit(n), F.lit(64))).cast("int") for n in offsets}
+    return per_user.withColumns(masks).withColumns(flags).drop(*masks)
 
 
 def starter_rows(starters: DataFrame) -> DataFrame:

@@ -26,9 +26,14 @@ from ..session import enable_checkpoints
 
 
 def sequence_within(df: DataFrame, group_col: str, order_cols: list[str], out_col: str = "seq",
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None, few_groups: bool = True) -> DataFrame:
     """Add ``out_col``: 0-based dense position of each row inside its ``group_col`` value,
-    ordered by ``order_cols``."""
+    ordered by ``order_cols``.
+
+    A group is numbered by as many tasks as its rows fill.  With ``few_groups``
+    the tasks' offsets are broadcast, which suits the partitions of a topic;
+    pass False where groups grow with the data, as users do.
+    """
     spark = df.sparkSession
     enable_checkpoints(spark)
     keys = [group_col] + order_cols
@@ -43,6 +48,7 @@ def sequence_within(df: DataFrame, group_col: str, order_cols: list[str], out_co
     spans = tagged.groupBy("_task", group_col).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(group_col).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = tagged.join(F.broadcast(spans.select("_task", group_col, "_offset", "_first")), ["_task", group_col])
+    spans = spans.select("_task", group_col, "_offset", "_first")
+    out = tagged.join(F.broadcast(spans) if few_groups else spans, ["_task", group_col])
     return (out.withColumn(out_col, (F.col("_offset") + F.col("_row") - F.col("_first")).cast("long"))
             .drop("_task", "_row", "_offset", "_first"))

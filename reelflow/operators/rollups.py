@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..functions.values import ratio, top_list_text
 from ..schemas import EVENT_TYPES, FINISHED, STARTED
+from ..session import enable_checkpoints
 from .cohorts import starter_rows, with_return_flags
-from .daily import SKETCH_LG_K, finish_progress, is_start, rank_top, top_lists, user_sketch_key, with_day
+from .daily import SKETCH_LG_K, finish_progress, is_start, per_user_day, rank_top, top_lists, user_sketch_key, with_day
 
 
 # ---- states from events -------------------------------------------------------------------------
@@ -61,15 +62,23 @@ def all_states(events: DataFrame) -> dict[str, DataFrame]:
     """The states of one batch, keyed by table name: the four rollups and the two exact user sets.
 
     The sets let every metric, retention included, be recomputed without
-    reading raw events again.
+    reading raw events again.  Two aggregates, one per user and day and one per
+    type and day, are checkpointed and shared, so events are read three times.
     """
+    enable_checkpoints(events.sparkSession)
+    events = with_day(events)
+    users = per_user_day(events).select("date", "user_id", "starts").checkpoint(eager=True)
+    types = events.groupBy("date", "event_type").agg(
+        F.count(F.lit(1)).alias("event_count"), F.sum(F.col("progress_seconds").cast("long")).alias("progress_sum"),
+        F.count("progress_seconds").alias("progress_count")).checkpoint(eager=True)
     return {
         "movie_view_states": movie_view_state(events),
-        "type_count_states": type_count_state(events),
-        "watch_time_states": watch_time_state(events),
-        "user_sketch_states": user_sketch_state(events),
-        "user_set_states": user_set_state(events),
-        "starter_set_states": starter_set_state(events),
+        "type_count_states": types.select("date", "event_type", "event_count"),
+        "watch_time_states": types.where((F.col("event_type") == F.lit(FINISHED)) & (F.col("progress_count") > 0))
+                                  .select("date", "progress_sum", "progress_count"),
+        "user_sketch_states": user_sketch_state(users),
+        "user_set_states": users.select("date", "user_id"),
+        "starter_set_states": users.where("starts > 0").select("date", "user_id"),
     }
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cohorts, daily, report
+from ..operators import cohorts, daily, journeys, report
 from ..sources.tables import read_source
 
 
@@ -277,3 +277,17 @@ def metric_rows(spark: SparkSession, source_dir: str, days=None, k: int = 10) ->
         events = report.events_for_report(events, days)
         report_days = report.days_frame(spark, days)
     return report.metric_rows(report.daily_report(events, report_days, k))
+
+
+def user_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.user_journeys(view_events(spark, source_dir))
+
+
+USER_JOURNEYS_SQL = """
+WITH s AS (
+  SELECT user_id, session_id, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS events,
+         string_agg(event_type, '>' ORDER BY "timestamp", event_id, event_type) AS path
+  FROM (SELECT DISTINCT * FROM view_events) GROUP BY user_id, session_id)
+SELECT user_id, session_id, row_number() OVER (PARTITION BY user_id ORDER BY started_at, session_id) AS session_no,
+       started_at, ended_at, events, path FROM s
+"""

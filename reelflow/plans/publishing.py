@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from ..operators.partitioning import sequence_within
 from ..operators.synthetic import synthetic_sessions as generate
 from ..session import enable_checkpoints, new_run_dir
 from ..sources import messages as M
@@ -18,7 +19,8 @@ from ..sources.event_table import EventTable
 from ..sources.states import StateStore
 from ..sources.tables import read_source, write_partitioned
 from ..sources.topic import KafkaTopic, TopicFolder
-from ..streaming.ingest import classify
+from ..streaming.ingest import IngestTables, classify, start_ingest
+from ..streaming.sources import table_stream
 from .messages import ENRICH_REQUESTS_SQL, JSON_STORED_EVENTS_SQL
 
 
@@ -55,6 +57,20 @@ def generate_and_publish_sessions(spark: SparkSession, source_dir: str, users: i
     return topic.publish(spark, rows, "user_id", ["timestamp", "user_id", "event_id"])
 
 
+def _accept(requests: DataFrame, rejects_path: str) -> DataFrame:
+    """Accepted requests; the others are written with a reason."""
+    classified = R.classify_requests(requests)
+    write_partitioned(R.rejection_rows(classified), rejects_path, ["received_date"], mode="append")
+    return classified.where(F.col("accepted"))
+
+
+def _request_messages(accepted: DataFrame, schema_id: int) -> DataFrame:
+    """Keyed Avro messages of accepted requests, with the columns that order them."""
+    return R.enrich(accepted, keep=["received_at", "batch_pos"]).select(
+        "request_id", "user_id", "received_at", "batch_pos", F.encode("user_id", "UTF-8").alias("msg_key"),
+        M.avro_value(schema_id, timestamp_text=F.col("timestamp")).alias("msg_value"))
+
+
 def publish_requests(spark: SparkSession, requests: DataFrame, topic: TopicFolder | KafkaTopic, rejects_path: str,
                      schema_id: int = S.WIRE_SCHEMA_ID) -> DataFrame:
     """Validate, enrich, encode and publish; returns one receipt per accepted request.
@@ -65,13 +81,8 @@ def publish_requests(spark: SparkSession, requests: DataFrame, topic: TopicFolde
     the receipts and the published messages carry the same ids.
     """
     enable_checkpoints(spark)
-    classified = R.classify_requests(requests)
-    write_partitioned(R.rejection_rows(classified), rejects_path, ["received_date"], mode="append")
-    accepted = classified.where(F.col("accepted"))
-    wire = R.enrich(accepted, keep=["received_at", "batch_pos"])
-    rows = wire.select("request_id", "user_id", "received_at", "batch_pos",
-                       F.encode("user_id", "UTF-8").alias("msg_key"),
-                       M.avro_value(schema_id, timestamp_text=F.col("timestamp")).alias("msg_value"))
+    accepted = _accept(requests, rejects_path)
+    rows = _request_messages(accepted, schema_id)
     topic.publish(spark, rows, "user_id", ["received_at", "request_id", "batch_pos"])
     return R.enrich(accepted).select("request_id", "event_id", F.lit("published").alias("status"))
 
@@ -86,6 +97,31 @@ def publish_event_requests(spark: SparkSession, source_dir: str) -> DataFrame:
                             TopicFolder(f"{root}/topic"), f"{root}/rejects")
 
 
+def publish_requests_to_broker(spark: SparkSession, source_dir: str, bootstrap_servers: str | None = None,
+                               topic: str = "events", rejects_path: str | None = None) -> DataFrame:
+    """Send accepted requests to a Kafka topic, each user's messages in the order received.
+
+    Returns the messages with each one's place among its user's.  Without
+    ``bootstrap_servers`` nothing is sent.  An unacknowledged message fails the job.
+    """
+    accepted = _accept(read_source(spark, source_dir, "event_requests"), rejects_path or new_run_dir(spark, "rejects"))
+    messages = sequence_within(_request_messages(accepted, S.WIRE_SCHEMA_ID), "user_id",
+                               ["received_at", "request_id", "batch_pos"], "user_seq", few_groups=False)
+    if bootstrap_servers:
+        KafkaTopic(bootstrap_servers, topic).publish(spark, messages, "user_id", ["user_seq"])
+    return messages.select("request_id", "msg_key", "msg_value", "user_seq")
+
+
+def publish_and_land_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish requests, ingest the topic, and return each accepted request's event as it was stored."""
+    root = new_run_dir(spark, "publish-and-land")
+    topic, landed = TopicFolder(f"{root}/topic"), IngestTables(f"{root}/landed")
+    receipts = publish_requests(spark, read_source(spark, source_dir, "event_requests"), topic, f"{root}/rejects")
+    stream = table_stream(spark, topic.path, S.AVRO_MESSAGE, max_files_per_trigger=1000)
+    start_ingest(stream, "avro", landed).awaitTermination()
+    return receipts.join(landed.stored_events(spark), "event_id").select("request_id", *S.EVENT_COLUMNS, "date")
+
+
 def load_id_of(messages: DataFrame) -> int:
     """A batch id for a history load, negative so that it never meets a stream's.
 

@@ -48,7 +48,7 @@ def stream_daily_active_users(spark: SparkSession, source_dir: str, files_per_ba
     root = new_run_dir(spark, "stream-dau")
     store = StateStore(f"{root}/states")
     events = _stream(spark, source_dir, "view_events", S.STORED_EVENT, files_per_batch)
-    SR.start_rollups(events, store, f"{root}/checkpoint").awaitTermination()
+    SR.start_user_sets(events, store, f"{root}/checkpoint").awaitTermination()
     return SR.exact_dau(spark, store)
 
 

@@ -98,10 +98,11 @@ def event_days(events: DataFrame) -> list[dt.date]:
     return [r[0] for r in with_day(events).select("date").distinct().collect()]
 
 
-def refresh(spark: SparkSession, events: DataFrame | None, table: MetricsTable, days,
+def refresh(spark: SparkSession, events: DataFrame | None, table: MetricsTable, days=None,
             computed_at: dt.datetime | None = None, states: StateStore | None = None) -> DataFrame:
     """Recompute the five metrics of ``days`` and upsert them.
 
+    Without ``days``, every day with events is refreshed.
     By default the figures come from the events (only the days, and the days
     1 and 7 later, are read).  With ``states`` they come from the merged
     rollup states and exact user sets instead, which give the same values
@@ -109,10 +110,12 @@ def refresh(spark: SparkSession, events: DataFrame | None, table: MetricsTable,
     (date, processed); the report (one row per day) is checkpointed so the
     upsert and the summary read the same figures.
     """
-    days = sorted(set(days))
+    days = None if days is None else sorted(set(days))
     enable_checkpoints(spark)
     if states is not None:
         rep = states.report(spark, days).checkpoint(eager=True)
+    elif days is None:
+        rep = report.daily_report(events).checkpoint(eager=True)
     else:
         scoped = report.events_for_report(events, days)
         rep = report.daily_report(scoped, report.days_frame(spark, days)).checkpoint(eager=True)
@@ -132,7 +135,7 @@ def refresh_daily_metrics(spark: SparkSession, source_dir: str, days=None) -> Da
     """Refresh the requested days (default: every day with events) and return the metrics table."""
     table = seeded_metrics_table(spark, source_dir)
     events = read_source(spark, source_dir, "view_events")
-    refresh(spark, events, table, event_days(events) if days is None else days).collect()
+    refresh(spark, events, table, days).collect()
     return table.read(spark)
 
 

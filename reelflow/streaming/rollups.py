@@ -39,6 +39,15 @@ def merged_movie_views(spark: SparkSession, store: StateStore) -> DataFrame:
             .withColumnRenamed("views", "views_count"))
 
 
+def start_user_sets(events: DataFrame, store: StateStore, checkpoint: str, available_now: bool = True,
+                    processing_time: str | None = None) -> StreamingQuery:
+    """Write only the distinct users of every micro-batch, all that exact daily active users need."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch({"user_set_states": rollups.user_set_state(batch)}, batch_id)
+
+    return _run(events.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
+
+
 def exact_dau(spark: SparkSession, store: StateStore) -> DataFrame:
     """Exact daily active users from per-batch user sets: a user seen in several batches counts once."""
     sets = store.read(spark, "user_set_states")

@@ -23,6 +23,7 @@ CASES = [
     (metrics.retained_users, metrics.RETAINED_USERS_SQL),
     (metrics.retention, metrics.RETENTION_SQL),
     (metrics.retention_curve, metrics.RETENTION_CURVE_SQL),
+    (metrics.user_journeys, metrics.USER_JOURNEYS_SQL),
     (rollups.watch_time_states_from_events, rollups.WATCH_TIME_STATES_FROM_EVENTS_SQL),
     (rollups.movie_view_states_from_events, rollups.MOVIE_VIEW_STATES_FROM_EVENTS_SQL),
     (rollups.type_count_states_from_events, rollups.TYPE_COUNT_STATES_FROM_EVENTS_SQL),
