@@ -154,57 +154,106 @@ def _runs(starts: list[int], length: int) -> Iterator[tuple[int, int]]:
 
 
 SPANS = "key long, doc_id long, start long, end long"
+ROWS = "key long, around long, doc_id long, place long, again boolean"
+#: Rows that a task compares among themselves before they are exchanged.
+CHUNK = 1 << 19
 
 
 def _table(columns: list, names: str = SPANS) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [n.split()[0] for n in names.split(", ")])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [n.split()[0] for n in names.split(", ")])
+
+
+def _combined(found: Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Rows of documents (id, keys, surroundings, rising places); those that repeat an earlier row of the task are marked.
+
+    Only the others have to meet the rows of other tasks, so bytes that a large
+    share of all documents hold send one row per task to the task of their key.
+    """
+    held, size = [], 0
+
+    def flush() -> pa.RecordBatch:
+        held.sort(key=lambda rows: rows[0])
+        doc = np.repeat([rows[0] for rows in held], [len(rows[1]) for rows in held])
+        key, around, place = (np.concatenate([rows[i] for rows in held]) for i in (1, 2, 3))
+        _, first, group = np.unique(key * MIX ^ around, return_index=True, return_inverse=True)
+        head = first[group]
+        again = head != np.arange(len(doc))
+        kept = ~(again & (doc == doc[head]) & (place == place[head]))  # anchors with one hash and the same surroundings
+        return _table([key[kept].view(np.int64), around[kept].view(np.int64), doc[kept], place[kept], again[kept]], ROWS)
+
+    for rows in found:
+        held.append(rows)
+        size += len(rows[1])
+        if size > CHUNK:
+            yield flush()
+            held, size = [], 0
+    if size:
+        yield flush()
 
 
 def _surroundings(docs: DataFrame, length: int) -> DataFrame:
     """Per anchor: its hash, a hash of the bytes around it that strings through it cover, and their place."""
     reach = length - anchor_width(length)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 data = text.as_py()
                 at, hashes = anchors(data, length)
-                if len(at):
-                    start, end = np.maximum(at - reach, 0), np.minimum(at + length, len(data))
-                    around = np.fromiter((xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(start.tolist(), end.tolist())),
-                                         np.uint64, len(at))
-                    yield _table([hashes.view(np.int64), around.view(np.int64), np.full(len(at), doc), start << 16 | end - start],
-                                 "key long, around long, doc_id long, place long")
+                start, end = np.maximum(at - reach, 0), np.minimum(at + length, len(data))
+                around = np.fromiter((xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(start.tolist(), end.tolist())),
+                                     np.uint64, len(at))
+                yield doc, hashes, around, start << 16 | end - start
 
-    return docs.mapInArrow(scan, "key long, around long, doc_id long, place long")
+    return docs.mapInArrow(lambda batches: _combined(rows(batches)), ROWS)
+
+
+def _strings(docs: DataFrame, length: int) -> DataFrame:
+    """Every string of ``length`` bytes inside the spans of (doc_id, text, spans), as the two halves of its hash."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
+                data = text.as_py()
+                starts = sorted({at for s in spans.as_py() for at in range(s["start"], s["end"] - length + 1)})
+                halves = np.frombuffer(b"".join(xxhash.xxh3_128_digest(data[at:at + length]) for at in starts), np.uint64)
+                yield doc, halves[::2], halves[1::2], np.array(starts, np.int64) << 16 | length
+
+    return docs.mapInArrow(lambda batches: _combined(rows(batches)), ROWS)
+
+
+def _compared(rows: DataFrame) -> DataFrame:
+    """Repeats among ``rows`` (key null), and the first of surroundings that differ at one key."""
+    dealt = F.when(F.col("again"), F.xxhash64("doc_id", "place")).otherwise(F.col("key"))
+    return rows.repartition(dealt).sortWithinPartitions("key", "around", "doc_id", "place").mapInArrow(_compare, SPANS)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key, surroundings and place: repeats (key null), and the first of surroundings that differ."""
     last, pending = None, None
     for batch in batches:
-        if not len(batch):
-            continue
-        rows = np.stack([c.to_numpy() for c in batch.columns])
-        shifted = np.column_stack([rows[:, 0] if last is None else last, rows[:, :-1]])
-        same_key = rows[0] == shifted[0]
-        same_key[0] &= last is not None
-        again = same_key & (rows[1] == shifted[1])
-        other = same_key & ~again
-        heads, number = np.flatnonzero(~same_key), np.cumsum(~same_key)
-        several = np.unique(number[other])
-        wanted = [rows[:, other], rows[:, heads[several[several > 0] - 1]]]
-        if len(several) and several[0] == 0 and pending is not None:
-            wanted.append(pending)
-            pending = None
-        if len(heads):
-            pending = None if len(several) and several[-1] == len(heads) else rows[:, heads[-1:]]
-        last = rows[:, -1]
-        out = np.concatenate([rows[:, again], *wanted], axis=1)
+        marked = batch.column(4).to_numpy(zero_copy_only=False)
+        rows = np.stack([c.to_numpy() for c in batch.columns[:4]])
+        known, rows = rows[:, marked], rows[:, ~marked]
+        wanted = []
+        if rows.shape[1]:
+            shifted = np.column_stack([rows[:, 0] if last is None else last, rows[:, :-1]])
+            same_key = rows[0] == shifted[0]
+            same_key[0] &= last is not None
+            again = same_key & (rows[1] == shifted[1])
+            other = same_key & ~again
+            heads, number = np.flatnonzero(~same_key), np.cumsum(~same_key)
+            several = np.unique(number[other])
+            wanted = [rows[:, other], rows[:, heads[several[several > 0] - 1]]]
+            if len(several) and several[0] == 0 and pending is not None:
+                wanted.append(pending)
+                pending = None
+            if len(heads):
+                pending = None if len(several) and several[-1] == len(heads) else rows[:, heads[-1:]]
+            last = rows[:, -1]
+            known = np.concatenate([known, rows[:, again]], axis=1)
+        out = np.concatenate([known, *wanted], axis=1)
         start = out[3] >> 16
-        key = pa.array(out[0], mask=np.arange(out.shape[1]) < again.sum())
-        yield pa.RecordBatch.from_arrays([key, *map(pa.array, (out[2], start, start + (out[3] & 0xFFFF)))],
-                                         ["key", "doc_id", "start", "end"])
+        key = pa.array(out[0], mask=np.arange(out.shape[1]) < known.shape[1])
+        yield _table([key, out[2], start, start + (out[3] & 0xFFFF)])
 
 
 PARTS = "key long, doc_id long, start long, anchor_at long, part binary"
@@ -229,19 +278,25 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, PARTS)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, most_sorted: int = 2000) -> DataFrame:
     """Spans (doc_id, start, end) in bytes that cover every string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or before in the same one.
     Spans may overlap.  ``doc_id`` must identify a document; rows without one are left out.
+    An anchor's suffixes are sorted in one task's memory; where it has more than
+    ``most_sorted`` different surroundings, their strings are compared by hash instead.
     """
     if not 2 <= length < 1 << 15:
         raise ValueError("length must be between 2 and 32767")
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    found = written(_surroundings(docs, length).repartition("key").sortWithinPartitions(
-        "key", "around", "doc_id", "place").mapInArrow(_compare, SPANS), "repeated-surroundings")
-    differing = found.where("key IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("spans"))
-    parts = _cut(docs.join(differing, "doc_id"), length)
+    found = written(_compared(_surroundings(docs, length)), "repeated-surroundings")
+    differing = found.where("key IS NOT NULL")
+    frequent = written(differing.groupBy("key").count().where(F.col("count") > most_sorted).select("key"), "frequent-anchors")
+
+    def with_spans(spans: DataFrame) -> DataFrame:
+        return docs.join(spans.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("spans")), "doc_id")
+
+    parts = _cut(with_spans(differing.join(frequent, "key", "left_anti")), length)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows = None, []
@@ -261,17 +316,20 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append(row)
         yield from finish()
 
-    sorted_parts = parts.repartition("key").sortWithinPartitions("key")
-    return found.where("key IS NULL").select("doc_id", "start", "end").unionByName(
-        sorted_parts.mapInArrow(search, "doc_id long, start long, end long"))
+    repeated = found.where("key IS NULL").select("doc_id", "start", "end").unionByName(
+        parts.repartition("key").sortWithinPartitions("key").mapInArrow(search, "doc_id long, start long, end long"))
+    if frequent.isEmpty():
+        return repeated
+    strings = _compared(_strings(with_spans(differing.join(frequent, "key", "left_semi")), length))
+    return repeated.unionByName(strings.where("key IS NULL").select("doc_id", "start", "end"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, most_sorted: int = 2000) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and the kept bytes.
 
     Null texts are empty; texts shorter than ``length`` and rows without an id stay whole.
     """
-    spans = written(repeated_spans(docs, length).groupBy("doc_id").agg(
+    spans = written(repeated_spans(docs, length, most_sorted).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).withColumnRenamed("doc_id", "span_id"), "repeated-spans")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")).join(
         spans, F.col("doc_id") == F.col("span_id"), "left").select("doc_id", "text", "spans")

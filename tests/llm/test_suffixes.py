@@ -39,15 +39,15 @@ def test_equal_strings_share_an_anchor():
     assert shared[0] & shared[1]
 
 
-@pytest.mark.parametrize("length", [8, 100])
-def test_removal_matches_a_search_of_every_string(spark, length):
+@pytest.mark.parametrize("length, most_sorted", [(8, 2000), (100, 2000), (8, 3), (100, 3), (100, 0)])
+def test_removal_matches_a_search_of_every_string(spark, length, most_sorted):
     rng, passage = random.Random(length), prose(7, 60)
-    texts = [passage, prose(8, 20) + passage + prose(9, 20), None, "", "In. " * 200, "é" * 150, prose(8, 20), passage[:99], passage[:100]]
+    texts = [passage, prose(8, 20) + passage + prose(9, 20), None, "", "In. " * 200, "é" * 150, prose(8, 20), passage[:99], passage[:100], "a" * 120, "ab" * 70]
     for i in range(60):
         a, b = sorted(rng.randrange(len(passage)) for _ in range(2))
         texts.append(prose(50 + i, rng.randrange(30)) + passage[a:b] + prose(150 + i % 20, 25) + "\x00")
     docs = documents(spark, texts).withColumn("spans", F.lit("clash")).withColumn("start", F.lit(1))
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, length).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, length, most_sorted).collect()}
     assert found == expected(texts, length)
 
 
