@@ -122,22 +122,30 @@ def repeats(places: list[tuple[int, int]], texts: list[bytes], length: int = LEN
     return [(places[t][0], a, b) for t, at in found.items() for a, b in _runs(sorted(at), length)]
 
 
-def candidates(texts: list[bytes], anchor_at: list[int], length: int = LENGTH) -> list[int]:
-    """Numbers of the texts around one anchor that may share a string of ``length`` bytes through it with another.
+def candidates(texts: list[bytes], anchor_at: list[int], length: int = LENGTH) -> list[tuple[int, int, int]]:
+    """Of texts around one anchor, what may share a string of ``length`` bytes through it: text number, start and end.
 
     Such a string reaches some way to the left of the anchor and the rest to the
-    right.  The four parts that it must hold, one for each quarter of the ways,
-    are compared; a text of which no part occurs again is left out.
+    right.  The parts that it must hold, one for each eighth of the ways, are
+    compared; a text is cut to the ways whose parts occur again, if any.
     """
     width = anchor_width(length)
     reach = length - width
-    ways = [q * (reach + 1) // 4 for q in range(5)]
-    parts = [{(q, text[max(at - ways[q], 0):at + width + reach - ways[q + 1] + 1]) for q in range(4)} if at >= 0 else None
+    ways = [q * (reach + 1) // 8 for q in range(9)]
+    if min(anchor_at) < 0:
+        return [(i, 0, len(text)) for i, text in enumerate(texts)]
+    parts = [[(q, text[max(at - ways[q], 0):at + width + reach - ways[q + 1] + 1]) for q in range(8)]
              for text, at in zip(texts, anchor_at)]
-    if None in parts:
-        return list(range(len(texts)))
     times = Counter(p for found in parts for p in found)
-    return [i for i, found in enumerate(parts) if any(times[p] > 1 for p in found)]
+    chosen = []
+    for i, found in enumerate(parts):
+        again = [q for q, p in found if times[q, p] > 1]
+        if again:
+            at = anchor_at[i]
+            start, end = max(at - ways[again[-1] + 1] + 1, 0), min(at - ways[again[0]] + length, len(texts[i]))
+            if end - start >= length:
+                chosen.append((i, start, end))
+    return chosen
 
 
 def _runs(starts: list[int], length: int) -> Iterator[tuple[int, int]]:
@@ -172,7 +180,7 @@ def _combined(found: Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -
     held, size = [], 0
 
     def flush() -> pa.RecordBatch:
-        held.sort(key=lambda rows: rows[0])
+        held.sort(key=lambda rows: (rows[0], rows[3][0]))
         doc = np.repeat([rows[0] for rows in held], [len(rows[1]) for rows in held])
         key, around, place = (np.concatenate([rows[i] for rows in held]) for i in (1, 2, 3))
         _, first, group = np.unique(key * MIX ^ around, return_index=True, return_inverse=True)
@@ -203,22 +211,24 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
                 start, end = np.maximum(at - reach, 0), np.minimum(at + length, len(data))
                 around = np.fromiter((xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(start.tolist(), end.tolist())),
                                      np.uint64, len(at))
-                yield doc, hashes, around, start << 16 | end - start
+                if len(at):
+                    yield doc, hashes, around, start << 16 | end - start
 
     return docs.mapInArrow(lambda batches: _combined(rows(batches)), ROWS)
 
 
-def _strings(docs: DataFrame, length: int) -> DataFrame:
-    """Every string of ``length`` bytes inside the spans of (doc_id, text, spans), as the two halves of its hash."""
+def _strings(parts: DataFrame, length: int) -> DataFrame:
+    """Every string of ``length`` bytes inside ``parts``, as the two halves of its hash and its place."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
-                data = text.as_py()
-                starts = sorted({at for s in spans.as_py() for at in range(s["start"], s["end"] - length + 1)})
-                halves = np.frombuffer(b"".join(xxhash.xxh3_128_digest(data[at:at + length]) for at in starts), np.uint64)
-                yield doc, halves[::2], halves[1::2], np.array(starts, np.int64) << 16 | length
+            for doc, start, part in zip(*(c.to_pylist() for c in batch.columns)):
+                count = len(part) - length + 1
+                if count > 0:
+                    digests = b"".join(xxhash.xxh3_128_digest(part[at:at + length]) for at in range(count))
+                    halves = np.frombuffer(digests, np.uint64)
+                    yield doc, halves[::2], halves[1::2], np.arange(start, start + count) << 16 | length
 
-    return docs.mapInArrow(lambda batches: _combined(rows(batches)), ROWS)
+    return parts.select("doc_id", "start", "part").mapInArrow(lambda batches: _combined(rows(batches)), ROWS)
 
 
 def _compared(rows: DataFrame) -> DataFrame:
@@ -240,6 +250,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same_key[0] &= last is not None
             again = same_key & (rows[1] == shifted[1])
             other = same_key & ~again
+            again &= (rows[2:] != shifted[2:]).any(axis=0)  # the same place may be listed twice
             heads, number = np.flatnonzero(~same_key), np.cumsum(~same_key)
             several = np.unique(number[other])
             wanted = [rows[:, other], rows[:, heads[several[several > 0] - 1]]]
@@ -293,10 +304,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most_sorted: int = 200
     differing = found.where("key IS NOT NULL")
     frequent = written(differing.groupBy("key").count().where(F.col("count") > most_sorted).select("key"), "frequent-anchors")
 
-    def with_spans(spans: DataFrame) -> DataFrame:
-        return docs.join(spans.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("spans")), "doc_id")
-
-    parts = _cut(with_spans(differing.join(frequent, "key", "left_anti")), length)
+    spans = differing.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("spans"))
+    parts = written(_cut(docs.join(spans, "doc_id"), length), "differing-surroundings")
+    sorted_parts = parts.join(frequent, "key", "left_anti").repartition("key").sortWithinPartitions("key")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows = None, []
@@ -304,7 +314,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most_sorted: int = 200
         def finish() -> Iterator[pa.RecordBatch]:
             chosen = candidates([r[3] for r in rows], [r[2] for r in rows], length) if len(rows) > 1 else []
             if chosen:
-                found = repeats([rows[i][:2] for i in chosen], [rows[i][3] for i in chosen], length)
+                found = repeats([(rows[i][0], rows[i][1] + a) for i, a, _ in chosen], [rows[i][3][a:b] for i, a, b in chosen], length)
                 if found:
                     yield _table([list(c) for c in zip(*found)], "doc_id long, start long, end long")
 
@@ -317,10 +327,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most_sorted: int = 200
         yield from finish()
 
     repeated = found.where("key IS NULL").select("doc_id", "start", "end").unionByName(
-        parts.repartition("key").sortWithinPartitions("key").mapInArrow(search, "doc_id long, start long, end long"))
+        sorted_parts.mapInArrow(search, "doc_id long, start long, end long"))
     if frequent.isEmpty():
         return repeated
-    strings = _compared(_strings(with_spans(differing.join(frequent, "key", "left_semi")), length))
+    strings = _compared(_strings(parts.join(frequent, "key", "left_semi"), length))
     return repeated.unionByName(strings.where("key IS NULL").select("doc_id", "start", "end"))
 
 
