@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..functions.timeexpr import within_days
 from ..functions.values import json_number, ratio, retention_json, top_list_json, top_list_text
 from .cohorts import with_return_flags
-from .daily import daily_totals, movie_views, per_user_day, rank_top, top_lists, with_day
+from .daily import daily_totals, is_start, movie_views, per_user_day, rank_top, top_lists, with_day
 
 RETENTION_OFFSETS = (1, 7)
 
@@ -74,6 +74,26 @@ def daily_report(events: DataFrame, report_days: DataFrame | None = None, k: int
     )
 
 
+def next_day_report(events: DataFrame, report_days: DataFrame) -> DataFrame:
+    """The report of each day as a run at the end of the following day finds it.
+
+    ``events`` carries ``known_on``, the UTC day on which each one arrived; what
+    arrives after a day's run is missing from that day's figures.  All runs are
+    one plan, in which a start counts once for each report that looks at it.
+    """
+    in_time = F.col("known_on") <= F.date_add("date", 1)
+    starts = events.where(is_start()).groupBy("date", "user_id").agg(F.min("known_on").alias("known_on"))
+    seen = starts.select("date", "user_id", "known_on", F.explode(F.array(*map(F.lit, (0,) + RETENTION_OFFSETS))).alias("ahead"))
+    seen = seen.withColumn("date", F.date_sub("date", F.col("ahead"))).where(in_time)
+    per_user = seen.groupBy("date", "user_id").agg(F.collect_set("ahead").alias("ahead")).where(F.array_contains("ahead", 0))
+    kept = per_user.groupBy("date").agg(
+        F.count("*").alias("cohort_size"),
+        *(F.count_if(F.array_contains("ahead", n)).alias(f"retained_d{n}") for n in RETENTION_OFFSETS))
+    report = daily_report(events.where(in_time), report_days).drop(*(f"retention_d{n}" for n in RETENTION_OFFSETS))
+    return report.join(kept, "date", "left").select(*report.columns, *(
+        ratio(F.col(f"retained_d{n}"), F.col("cohort_size")).alias(f"retention_d{n}") for n in RETENTION_OFFSETS))
+
+
 def report_text(report: DataFrame) -> DataFrame:
     """The report with the top list rendered as 'movie_id:views,...'."""
     return report.select("date", "processed", "dau", "avg_watch_time_seconds", "view_conversion",

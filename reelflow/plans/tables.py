@@ -8,12 +8,15 @@ import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas as S
+from ..functions.timeexpr import utc_day
 from ..operators import report
 from ..operators.daily import with_day
 from ..session import enable_checkpoints, new_run_dir, shared_dir
+from ..sources import messages as M
 from ..sources.event_table import EventTable
 from ..sources.metrics_store import MetricsTable
 from ..sources.states import STATE_SCHEMAS, StateStore
@@ -157,6 +160,31 @@ def refresh_yesterday(spark: SparkSession, source_dir: str, as_of: dt.date | Non
                                  "date date, processed bigint, elapsed_seconds double")
 
 
+def replay_schedule(messages: DataFrame, table: MetricsTable) -> None:
+    """Leave in ``table`` what daily runs over an Avro topic would have stored.
+
+    One run belongs to each UTC day on which messages arrived.  It knows the
+    events that arrived by then and stores the metrics of the day before, which
+    later runs never touch; so all runs are computed together and upserted once.
+    """
+    spark = messages.sparkSession
+    path = new_run_dir(spark, "scheduled-events")
+    decoded = M.normalize_wire_time(M.classify_avro_messages(messages))
+    M.good(decoded).select(*S.EVENT_COLUMNS, "date", utc_day(F.col("arrived_at")).alias("known_on")).write.parquet(path)
+    days = messages.select(F.date_sub(utc_day(F.col("arrived_at")), 1).alias("date")).distinct()
+    table.upsert(report.metric_rows(report.next_day_report(spark.read.parquet(path), days)))
+
+
+def scheduled_metrics_runs(spark: SparkSession, source_dir: str, table: MetricsTable | None = None) -> DataFrame:
+    """Daily metrics as the scheduled runs leave them, one row per day.
+
+    ``table`` is the lasting metrics table; without it a copy of the landed one is used.
+    """
+    table = table or seeded_metrics_table(spark, source_dir)
+    replay_schedule(read_source(spark, source_dir, "topic_messages"), table)
+    return report.metrics_wide(table.read(spark)).drop("last_computed_at")
+
+
 def metrics_table_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.metrics_wide(read_source(spark, source_dir, "daily_metrics"))
 
