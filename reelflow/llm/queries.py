@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reelflow.llm import decontamination, digest_index, language, mixing, resampling, secret_ledger, simhash, suffixes
+from reelflow.llm import collocations, decontamination, digest_index, language, mixing, resampling, secret_ledger, simhash, suffixes
 from reelflow.session import new_run_dir
 
 
@@ -70,3 +70,8 @@ def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: bytes removed because 100-byte strings through them occurred earlier, and what is left."""
     found = suffixes.remove_repeats(_table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases that exceed chance most."""
+    return collocations.collocations(_table(spark, source_dir, "documents"))
