@@ -7,20 +7,22 @@ subtrees leave it whole, as sorted runs.  The runs of all tasks are written,
 dealt out by ranges of phrases, so that a common first word is shared by
 several tasks, and merged there.
 
-A phrase is frequent only if all its parts are.  So words are counted first,
-then pairs of frequent words, then longer phrases of frequent pairs.  Tasks
-recognise frequent parts by a bit filter of fixed size: a false match costs
-some counting and changes no result.
+A phrase is frequent only if all its parts are.  So two earlier passes count
+hashes of words, then of pairs of frequent words, and leave a bit filter of
+fixed size each; only phrases whose words and pairs all pass reach the tries.
+A false match costs some counting and changes no result.
 """
 
 from __future__ import annotations
 
 import string
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -30,70 +32,74 @@ MAX_WORDS = 5
 BREAK = b"\xff"  # never part of UTF-8, so it can mark the end of a piece
 TO_WORDS = bytes.maketrans(string.ascii_uppercase.encode() + b".,;:!?\n\x0b\x0c\r\t",
                            string.ascii_lowercase.encode() + BREAK * 10 + b" ")
+HASH_BITS = 40
 FILTER_BITS = 1 << 26
 WORDS_AT_ONCE = 1 << 20
-RUN = "lang string, phrase string, n long"
+
+
+class Container(dict):
+    """Counts of phrases by the big-endian 32-bit numbers of the words that the path to it does not hold."""
+
+    __slots__ = ()
 
 
 class HatTrie:
-    """Counts phrases given as rows of word numbers; ``spill`` hands out whole subtrees in phrase order."""
+    """Phrase counts; an inner node maps the next word's number to a node or container, and -1 to its own count."""
 
     def __init__(self, burst: int = 1 << 14):
         self.burst, self.root, self.size = burst, {}, 0
 
-    def add(self, phrases: np.ndarray) -> None:
-        """Count the rows of a matrix of big-endian 32-bit word numbers."""
+    def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
+        """Add distinct phrases, the rows of a matrix of word numbers in ascending order."""
         if len(phrases):
-            phrases = phrases[np.argsort(phrases[:, 0], kind="stable")]
-            self.size += self._add(self.root, phrases)
-
-    def _add(self, node: dict, phrases: np.ndarray) -> int:
-        """``phrases`` are sorted by their first word.  Returns how many of them are new."""
-        first, rest = phrases[:, 0], np.ascontiguousarray(phrases[:, 1:])
-        starts = np.flatnonzero(np.concatenate(([True], first[1:] != first[:-1]))).tolist()
-        keys = rest.view(f"V{4 * rest.shape[1]}").ravel().tolist() if rest.shape[1] else [b""] * len(rest)
-        new = 0
-        for a, b in zip(starts, [*starts[1:], len(first)]):
-            word = int(first[a])
+            self.size += self._add(self.root, phrases, counts)
+
+    def _add(self, node: dict, phrases: np.ndarray, counts: np.ndarray) -> int:
+        """Returns how many of the phrases are new."""
+        first, width = phrases[:, 0], phrases.shape[1] - 1
+        starts = np.flatnonzero(np.concatenate(([True], first[1:] != first[:-1])))
+        keys = np.ascontiguousarray(phrases[:, 1:], ">u4").view(f"V{4 * width}").ravel().tolist() if width else [b""] * len(first)
+        numbers, new = counts.tolist(), 0
+        for word, a, b in zip(first[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(first)]):
             child = node.get(word)
             if child is None:
-                child = node[word] = Counter()
+                child = node[word] = Container()
             if type(child) is dict:  # burst before: one level deeper
-                if not rest.shape[1]:
-                    new += -1 not in child
-                    child[-1] = child.get(-1, 0) + b - a
+                if width:
+                    new += self._add(child, phrases[a:b, 1:], counts[a:b])
                 else:
-                    part = rest[a:b]
-                    new += self._add(child, part[np.argsort(part[:, 0], kind="stable")])
+                    new += -1 not in child
+                    child[-1] = child.get(-1, 0) + numbers[a]
                 continue
             before = len(child)
-            child.update(keys[a:b])
+            for key, n in zip(keys[a:b], numbers[a:b]):
+                child[key] = child.get(key, 0) + n
             new += len(child) - before
             if len(child) > self.burst:
                 node[word] = self._burst(child)
         return new
 
     @staticmethod
-    def _burst(container: Counter) -> dict:
+    def _burst(container: Container) -> dict:
         node: dict = {}
         for key, n in container.items():
             if key:
-                node.setdefault(int.from_bytes(key[:4], "big"), Counter())[key[4:]] = n
+                node.setdefault(int.from_bytes(key[:4], "big"), Container())[key[4:]] = n
             else:
-                node[-1] = n  # the phrase that ends here
+                node[-1] = n
         return node
 
-    def _phrases(self, node: dict | Counter | int, path: bytes) -> Iterator[tuple[bytes, int]]:
+    def _phrases(self, node: dict | int, path: bytes) -> Iterator[tuple[bytes, int]]:
         if type(node) is int:
             yield path, node
-        elif type(node) is Counter:
+        elif type(node) is Container:
             yield from ((path + key, node[key]) for key in sorted(node))
         else:
             for word in sorted(node):
                 yield from self._phrases(node[word], path if word == -1 else path + word.to_bytes(4, "big"))
 
-    def _count(self, node: dict | Counter | int) -> int:
-        return 1 if type(node) is int else len(node) if type(node) is Counter else sum(map(self._count, node.values()))
+    def _count(self, node: dict | int) -> int:
+        return 1 if type(node) is int else len(node) if type(node) is Container else sum(map(self._count, node.values()))
 
     def spill(self, keep: int = 0) -> Iterator[tuple[bytes, int]]:
         """Remove the largest subtrees until at most ``keep`` phrases are left; yields their phrases and counts."""
@@ -108,125 +114,151 @@ class HatTrie:
             yield from self._phrases(self.root.pop(word), word.to_bytes(4, "big"))
 
 
-def _passes(bits: np.ndarray | None, phrase: bytes) -> bool:
-    return bits is None or bool(bits[(h := xxhash.xxh64_intdigest(phrase, 42) % FILTER_BITS) >> 6] >> np.uint64(h & 63) & np.uint64(1))
-
-
-class _Counting:
-    """One task's words, their numbers and its tries by language."""
-
-    def __init__(self, lengths: range, known_words: np.ndarray | None, known_pairs: np.ndarray | None, limit: int):
-        self.lengths, self.known_words, self.known_pairs, self.limit = lengths, known_words, known_pairs, limit
-        self.numbers: dict[bytes, int] = {BREAK: 0}
-        self.words: list[bytes] = [BREAK]
-        self.good = np.zeros(1, bool)
-        self.pairs: dict[int, bool] = {}
-        self.tries: dict[str, HatTrie] = {}
-
-    def number(self, words: list[bytes]) -> np.ndarray:
-        for w in set(words).difference(self.numbers):
-            self.numbers[w] = len(self.words)
-            self.words.append(w)
-        new = [_passes(self.known_words, w) for w in self.words[len(self.good):]]
-        self.good = np.concatenate((self.good, np.array(new, bool)))
+def distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of equally long columns of 32-bit numbers, in ascending order, and their counts."""
+    code, ranks = columns[0], []
+    for column in columns[1:-1]:  # replace the columns so far by the rank of their values
+        known, code = np.unique(code << 32 | column, return_inverse=True)
+        ranks.append(known)
+    if len(columns) > 1:
+        code = code << 32 | columns[-1]
+    code, counts = np.unique(code, return_counts=True)
+    found = []
+    for known in [*reversed(ranks), None]:
+        if len(columns) > 1:
+            found.append(code & 0xFFFFFFFF)
+            code = code >> 32
+        if known is not None:
+            code = known[code]
+    return np.stack([code, *reversed(found)] if len(columns) > 1 else [code], axis=1), counts
+
+
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes & np.uint64(FILTER_BITS - 1)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+class Words:
+    """One task's words of a language: their numbers, in order of appearance, and their hashes."""
+
+    def __init__(self, lang: str, known: np.ndarray | None):
+        self.seed, self.known = xxhash.xxh64_intdigest(lang), known
+        self.numbers = defaultdict(count().__next__)
+        self.hashes, self.good = np.zeros(0, np.uint64), np.zeros(0, bool)
+        self.read(b"")
+
+    def read(self, text: bytes) -> np.ndarray:
+        """The text's word numbers; 0 stands for the end of a piece."""
+        words = (b"\xff " + text.translate(TO_WORDS).replace(BREAK, b" \xff ")).split()
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
-    def good_pairs(self, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Whether the pair of words at each place is frequent; ``start`` says where both words are."""
-        codes, back = np.unique(ids[:-1][start] << 32 | ids[1:][start], return_inverse=True)
-        for c in set(codes.tolist()).difference(self.pairs):
-            self.pairs[c] = _passes(self.known_pairs, self.words[c >> 32] + b" " + self.words[c & 0xFFFFFFFF])
-        found = np.zeros(len(start), bool)
-        found[start] = np.fromiter(map(self.pairs.__getitem__, codes.tolist()), bool, len(codes))[back]
-        if len(self.pairs) > self.limit:
-            self.pairs = {}
-        return found
-
-    def count(self, lang: str, words: list[bytes]) -> None:
-        ids = self.number(words)
-        trie = self.tries.setdefault(lang, HatTrie())
-        good = self.good[ids]
-        whole = good[:-1] & good[1:]
-        if self.lengths[0] > 2:
-            whole = self.good_pairs(ids, whole)
-        for k in self.lengths:
-            at = good if k == 1 else np.lib.stride_tricks.sliding_window_view(whole, k - 1).all(axis=1) if len(whole) >= k - 1 else whole[:0]
-            at = np.flatnonzero(at)
-            trie.add(np.stack([ids[at + i] for i in range(k)], axis=1).astype(">u4"))
-
-    def spill(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
-        for lang, trie in self.tries.items():
-            phrases, counts = [], []
-            for key, n in trie.spill(keep):
-                phrases.append(b" ".join([self.words[i] for i in np.frombuffer(key, ">u4").tolist()]))
-                counts.append(n)
-                if len(counts) == 1 << 16:
-                    yield self._batch(lang, phrases, counts)
-                    phrases, counts = [], []
-            if counts:
-                yield self._batch(lang, phrases, counts)
-        if keep == 0:  # word numbers may start anew
-            self.__init__(self.lengths, self.known_words, self.known_pairs, self.limit)
-
-    @staticmethod
-    def _batch(lang: str, phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts)), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                           pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
-
-
-def _counted(docs: DataFrame, lengths: range, least: int, words: np.ndarray | None, pairs: np.ndarray | None,
-             limit: int) -> DataFrame:
-    """Phrases of the given lengths with at least ``least`` occurrences in a language."""
+    def hash_new(self) -> None:
+        new = islice(self.numbers, len(self.hashes), None)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, self.seed) for w in new), np.uint64)
+        good = np.ones(len(hashes), bool) if self.known is None else passes(self.known, hashes)
+        self.hashes, self.good = np.concatenate((self.hashes, hashes)), np.concatenate((self.good, good))
+        self.good[0] = False
+
+    def pair_hashes(self, ids: np.ndarray) -> np.ndarray:
+        hashes = self.hashes[ids]
+        return hashes[:-1] ^ hashes[1:] >> np.uint64(64 - HASH_BITS)
+
+
+def blocks(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, most_words: int) -> Iterator[tuple[str, Words, np.ndarray]]:
+    """The texts as (language, its words so far, word numbers of about WORDS_AT_ONCE words)."""
+    words: dict[str, Words] = {}
+    waiting: dict[str, list[np.ndarray]] = {}
+    sizes: dict[str, int] = {}
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            if lang not in words or len(words[lang].numbers) > most_words and not waiting[lang]:
+                words[lang], waiting[lang], sizes[lang] = Words(lang, known), [], 0
+            waiting[lang].append(words[lang].read(text.as_py()))
+            sizes[lang] += len(waiting[lang][-1])
+            if sizes[lang] > WORDS_AT_ONCE:
+                words[lang].hash_new()
+                yield lang, words[lang], np.concatenate(waiting[lang])
+                waiting[lang], sizes[lang] = [], 0
+    for lang, ids in waiting.items():
+        if ids:
+            words[lang].hash_new()
+            yield lang, words[lang], np.concatenate(ids)
+
+
+def _frequent(docs: DataFrame, least: int, known: np.ndarray | None, most_words: int) -> np.ndarray:
+    """Bit filter of the words, or with ``known`` words of their pairs, that may occur ``least`` times in a language.
+
+    The driver gets the filter's non-zero words, 12 MB at most.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = _Counting(lengths, words, pairs, limit)
-        waiting: dict[str, list[bytes]] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                mine = waiting.setdefault(lang, [])
-                mine += text.as_py().translate(TO_WORDS).replace(BREAK, b" \xff ").split()
-                mine.append(BREAK)
-                if len(mine) >= WORDS_AT_ONCE:
-                    task.count(lang, waiting.pop(lang))
-                    if sum(t.size for t in task.tries.values()) > limit:
-                        yield from task.spill(limit // (2 * len(task.tries)))
-                    if len(task.words) > 4 * limit:
-                        yield from task.spill()
-        for lang, mine in waiting.items():
-            task.count(lang, mine)
-        yield from task.spill()
-
-    runs = written(docs.mapInArrow(scan, RUN), "phrase-runs")
-    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return merged if lengths[0] == 1 else written(merged.where(F.col("n") >= least), "phrases")
-
-
-def _bit_filter(phrases: DataFrame) -> np.ndarray:
-    """The phrases' hashes as a bit set of FILTER_BITS bits; the driver gets its non-zero words, 12 MB at most."""
-    place = F.xxhash64("phrase").bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = phrases.select(place.alias("h")).groupBy(F.shiftright("h", 6).cast("int").alias("at")).agg(
+        for _, words, ids in blocks(batches, known, most_words):
+            if known is None:
+                hashes = words.hashes[ids[ids > 0]]
+            else:
+                good = words.good[ids]
+                hashes = words.pair_hashes(ids)[good[:-1] & good[1:]]
+            hashes, counts = np.unique(hashes & np.uint64((1 << HASH_BITS) - 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["h", "n"])
+
+    hashes = docs.mapInArrow(scan, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    place = F.col("h").bitwiseAND(F.lit(FILTER_BITS - 1))
+    found = hashes.groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS >> 6, np.uint64)
-    bits[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def phrase_counts(docs: DataFrame, least: int = 100, max_words: int = MAX_WORDS, limit: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
-    """Frequent phrases of 1 to ``max_words`` words (lang, phrase, n), and all word occurrences (lang, total).
+def _run(lang: str, words: Words, phrases: Iterator[tuple[bytes, int]], max_words: int) -> Iterator[pa.RecordBatch]:
+    """A sorted run as rows of lang, phrase text and count."""
+    texts = pa.array([None, *islice(words.numbers, 1, None)], pa.binary())
+    while part := list(islice(phrases, 1 << 16)):
+        ids = np.frombuffer(b"".join(key.ljust(4 * max_words, b"\0") for key, _ in part), ">u4").reshape(-1, max_words)
+        columns = [texts.take(pa.array(ids[:, i].astype(np.int64))) for i in range(max_words)]
+        joined = pc.binary_join_element_wise(*columns, b" ", null_handling="skip")
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part)), joined.cast(pa.string()), pa.array([n for _, n in part])],
+                                         ["lang", "phrase", "n"])
 
-    Texts are lower-cased (A-Z) and end phrases at punctuation and line ends;
-    overlapping occurrences count.  Null texts have no words, null languages
-    are ``und``.  A task holds about ``limit`` phrases at once.
+
+def phrase_counts(docs: DataFrame, least: int = 100, max_words: int = MAX_WORDS, limit: int = 1 << 20) -> DataFrame:
+    """Phrases of 1 to ``max_words`` words with at least ``least`` occurrences in a language: lang, phrase, n.
+
+    The empty phrase stands for all words of the language.  Texts are
+    lower-cased (A-Z) and end phrases at punctuation and line ends; overlapping
+    occurrences count.  Null texts have no words, null languages are ``und``.
+    A task holds about ``limit`` phrases at once.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_of().alias("text"))
-    every = written(_counted(docs, range(1, 2), 1, None, None, limit), "words")
-    totals = written(every.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
-    words = every.where(F.col("n") >= least)
-    known = _bit_filter(words)
-    pairs = _counted(docs, range(2, 3), least, known, None, limit)
-    found = words.unionByName(pairs)
-    if max_words > 2:
-        found = found.unionByName(_counted(docs, range(3, max_words + 1), least, known, _bit_filter(pairs), limit))
-    return written(found, "frequent-phrases"), totals
+    known = _frequent(docs, least, None, limit)
+    known_pairs = _frequent(docs, least, known, limit)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tries: dict[str, tuple[Words, HatTrie]] = {}
+        for lang, words, ids in blocks(batches, known, limit):
+            if lang in tries and tries[lang][0] is not words:  # the numbers have begun anew
+                before, trie = tries.pop(lang)
+                yield from _run(lang, before, trie.spill(), max_words)
+            trie = tries.setdefault(lang, (words, HatTrie()))[1]
+            good = words.good[ids]
+            pairs = good[:-1] & good[1:]
+            pairs[pairs] = passes(known_pairs, words.pair_hashes(ids)[pairs])
+            at = good
+            for k in range(1, max_words + 1):
+                if k > 1:  # a phrase of k words begins where one of k - 1 does, before another
+                    at = pairs if k == 2 else at[:-1] & pairs[k - 2:]
+                places = np.flatnonzero(at)
+                if len(places):
+                    trie.add(*distinct_rows([ids[places + i] for i in range(k)]))
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([int((ids > 0).sum())])], ["lang", "phrase", "n"])
+            if sum(t.size for _, t in tries.values()) > limit:
+                for other, (own, t) in tries.items():
+                    yield from _run(other, own, t.spill(limit // (2 * len(tries))), max_words)
+        for lang, (words, trie) in tries.items():
+            yield from _run(lang, words, trie.spill(), max_words)
+
+    runs = written(docs.mapInArrow(scan, "lang string, phrase string, n long"), "phrase-runs")
+    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return written(merged.where((F.col("n") >= least) | (F.col("phrase") == "")), "frequent-phrases")
 
 
 def _score(a: str, n: str, left: str, right: str) -> Column:
@@ -245,7 +277,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, max_words:
     n and score; ties rank by count, then by phrase.  Other columns of ``docs``
     are ignored, and an empty table gives an empty result.
     """
-    counts, totals = phrase_counts(docs, least, max_words, limit)
+    counts = phrase_counts(docs, least, max_words, limit)
+    totals = counts.where("phrase = ''").select("lang", F.col("n").alias("total"))
     words = F.split("phrase", " ")
     candidates = counts.select("lang", "phrase", F.col("n").alias("a"), words.alias("w")).where(F.size("w") > 1)
     inner = candidates.where(F.size("w") > 2).select("lang", "a", F.explode(F.array(

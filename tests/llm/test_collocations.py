@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from reelflow.llm.collocations import HatTrie, collocations
+from reelflow.llm.collocations import HatTrie, collocations, distinct_rows
 from tests.llm.helpers import DOCS
 
 
@@ -74,7 +74,7 @@ def test_trie_bursts_and_spills_whole_subtrees():
         for k in (1, 2, 3, 5):
             phrases = rng.integers(1, 6, (40, k))
             expected.update(map(tuple, phrases.tolist()))
-            trie.add(phrases.astype(">u4"))
+            trie.add(*distinct_rows(list(phrases.T)))
         size = trie.size
         run = list(trie.spill(keep=60))
         assert [key for key, _ in run] == sorted(key for key, _ in run)
