@@ -7,10 +7,10 @@ subtrees leave it whole, as sorted runs.  The runs of all tasks are written,
 dealt out by ranges of phrases, so that a common first word is shared by
 several tasks, and merged there.
 
-A phrase is frequent only if all its parts are.  So two earlier passes count
-hashes of words, then of pairs of frequent words, and leave a bit filter of
-fixed size each; only phrases whose words and pairs all pass reach the tries.
-A false match costs some counting and changes no result.
+A phrase is frequent only if all its parts are.  So earlier passes count hashes
+of words, of pairs of frequent words and of triples of frequent pairs, and leave
+a bit filter of fixed size each; only phrases whose parts all pass reach the
+tries.  A false match costs some counting and changes no result.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ TO_WORDS = bytes.maketrans(string.ascii_uppercase.encode() + b".,;:!?\n\x0b\x0c\
                            string.ascii_lowercase.encode() + BREAK * 10 + b" ")
 HASH_BITS = 40
 FILTER_BITS = 1 << 26
+FILTERED_WORDS = 3
 WORDS_AT_ONCE = 1 << 20
 
 
@@ -141,8 +142,8 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 class Words:
     """One task's words of a language: their numbers, in order of appearance, and their hashes."""
 
-    def __init__(self, lang: str, known: np.ndarray | None):
-        self.seed, self.known = xxhash.xxh64_intdigest(lang), known
+    def __init__(self, lang: str, filters: list[np.ndarray]):
+        self.seed, self.filters = xxhash.xxh64_intdigest(lang), filters
         self.numbers = defaultdict(count().__next__)
         self.hashes, self.good = np.zeros(0, np.uint64), np.zeros(0, bool)
         self.read(b"")
@@ -155,16 +156,28 @@ class Words:
     def hash_new(self) -> None:
         new = islice(self.numbers, len(self.hashes), None)
         hashes = np.fromiter((xxhash.xxh64_intdigest(w, self.seed) for w in new), np.uint64)
-        good = np.ones(len(hashes), bool) if self.known is None else passes(self.known, hashes)
+        good = passes(self.filters[0], hashes) if self.filters else np.ones(len(hashes), bool)
         self.hashes, self.good = np.concatenate((self.hashes, hashes)), np.concatenate((self.good, good))
         self.good[0] = False
 
-    def pair_hashes(self, ids: np.ndarray) -> np.ndarray:
-        hashes = self.hashes[ids]
-        return hashes[:-1] ^ hashes[1:] >> np.uint64(64 - HASH_BITS)
+    def phrases(self, ids: np.ndarray, filters: list[np.ndarray], longest: int) -> Iterator[np.ndarray]:
+        """For each length up to ``longest``, where phrases begin whose parts all pass the filters of their lengths."""
+        begins = self.good[ids]
+        for k in range(1, longest + 1):
+            if k > 1:
+                begins = begins[:-1] & begins[1:]
+                if k <= len(filters):
+                    begins[begins] = passes(filters[k - 1], self.phrase_hashes(ids, np.flatnonzero(begins), k))
+            yield np.flatnonzero(begins)
 
+    def phrase_hashes(self, ids: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
+        hashes = self.hashes[ids[begins]]
+        for i in range(1, length):
+            hashes ^= self.hashes[ids[begins + i]] >> np.uint64(i * (64 - HASH_BITS) // (FILTERED_WORDS - 1))
+        return hashes
 
-def blocks(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, most_words: int) -> Iterator[tuple[str, Words, np.ndarray]]:
+
+def blocks(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray], most_words: int) -> Iterator[tuple[str, Words, np.ndarray]]:
     """The texts as (language, its words so far, word numbers of about WORDS_AT_ONCE words)."""
     words: dict[str, Words] = {}
     waiting: dict[str, list[np.ndarray]] = {}
@@ -172,7 +185,7 @@ def blocks(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, most_wor
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
             if lang not in words or len(words[lang].numbers) > most_words and not waiting[lang]:
-                words[lang], waiting[lang], sizes[lang] = Words(lang, known), [], 0
+                words[lang], waiting[lang], sizes[lang] = Words(lang, filters), [], 0
             waiting[lang].append(words[lang].read(text.as_py()))
             sizes[lang] += len(waiting[lang][-1])
             if sizes[lang] > WORDS_AT_ONCE:
@@ -185,18 +198,17 @@ def blocks(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, most_wor
             yield lang, words[lang], np.concatenate(ids)
 
 
-def _frequent(docs: DataFrame, least: int, known: np.ndarray | None, most_words: int) -> np.ndarray:
-    """Bit filter of the words, or with ``known`` words of their pairs, that may occur ``least`` times in a language.
+def _frequent(docs: DataFrame, least: int, filters: list[np.ndarray], most_words: int) -> np.ndarray:
+    """Bit filter of the phrases one word longer than ``filters`` cover that may occur ``least`` times in a language.
 
     The driver gets the filter's non-zero words, 12 MB at most.
     """
+    length = len(filters) + 1
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, ids in blocks(batches, known, most_words):
-            if known is None:
-                hashes = words.hashes[ids[ids > 0]]
-            else:
-                good = words.good[ids]
-                hashes = words.pair_hashes(ids)[good[:-1] & good[1:]]
+        for _, words, ids in blocks(batches, filters, most_words):
+            *_, begins = words.phrases(ids, filters, length)
+            hashes = words.phrase_hashes(ids, begins, length)
             hashes, counts = np.unique(hashes & np.uint64((1 << HASH_BITS) - 1), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["h", "n"])
 
@@ -229,26 +241,20 @@ def phrase_counts(docs: DataFrame, least: int = 100, max_words: int = MAX_WORDS,
     A task holds about ``limit`` phrases at once.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_of().alias("text"))
-    known = _frequent(docs, least, None, limit)
-    known_pairs = _frequent(docs, least, known, limit)
+    filters: list[np.ndarray] = []
+    while len(filters) < min(max_words, FILTERED_WORDS):
+        filters = [*filters, _frequent(docs, least, filters, limit)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, tuple[Words, HatTrie]] = {}
-        for lang, words, ids in blocks(batches, known, limit):
+        for lang, words, ids in blocks(batches, filters, limit):
             if lang in tries and tries[lang][0] is not words:  # the numbers have begun anew
                 before, trie = tries.pop(lang)
                 yield from _run(lang, before, trie.spill(), max_words)
             trie = tries.setdefault(lang, (words, HatTrie()))[1]
-            good = words.good[ids]
-            pairs = good[:-1] & good[1:]
-            pairs[pairs] = passes(known_pairs, words.pair_hashes(ids)[pairs])
-            at = good
-            for k in range(1, max_words + 1):
-                if k > 1:  # a phrase of k words begins where one of k - 1 does, before another
-                    at = pairs if k == 2 else at[:-1] & pairs[k - 2:]
-                places = np.flatnonzero(at)
-                if len(places):
-                    trie.add(*distinct_rows([ids[places + i] for i in range(k)]))
+            for k, begins in enumerate(words.phrases(ids, filters, max_words), 1):
+                if len(begins):
+                    trie.add(*distinct_rows([ids[begins + i] for i in range(k)]))
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([int((ids > 0).sum())])], ["lang", "phrase", "n"])
             if sum(t.size for _, t in tries.values()) > limit:
                 for other, (own, t) in tries.items():
