@@ -262,7 +262,9 @@ def phrase_counts(docs: DataFrame, least: int = 100, max_words: int = MAX_WORDS,
         for lang, (words, trie) in tries.items():
             yield from _run(lang, words, trie.spill(), max_words)
 
-    runs = written(docs.mapInArrow(scan, "lang string, phrase string, n long"), "phrase-runs")
+    # A phrase leaves a task once, so tasks that read several splits write shorter runs.
+    parts = docs.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    runs = written(parts.mapInArrow(scan, "lang string, phrase string, n long"), "phrase-runs")
     merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return written(merged.where((F.col("n") >= least) | (F.col("phrase") == "")), "frequent-phrases")
 
