@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reelflow.llm import collocations, decontamination, digest_index, language, mixing, resampling, secret_ledger, simhash, suffixes
+from reelflow.llm import (collocations, decontamination, digest_index, jaccard_join, language, mixing, resampling,
+                          secret_ledger, simhash, suffixes)
 from reelflow.session import new_run_dir
 
 
@@ -75,3 +76,8 @@ def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per language: the 2,000 phrases that exceed chance most."""
     return collocations.collocations(_table(spark, source_dir, "documents"))
+
+
+def shingle_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: distinct three-word shingles and the component of documents that share nine tenths of them."""
+    return jaccard_join.jaccard_components(_table(spark, source_dir, "documents"))
