@@ -33,6 +33,7 @@ BLOCK_TOKENS = 1 << 21
 SUBGROUP = 32
 #: Grouped documents up to this many bytes are sent to the tasks that hold the sets; more are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
+SETS_AT_ONCE = 500
 
 
 def shingle_set(text: bytes, shingle_words: int = 3) -> np.ndarray:
@@ -48,10 +49,17 @@ def shingle_set(text: bytes, shingle_words: int = 3) -> np.ndarray:
                                  np.uint64, len(starts)))
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough that copies of their sets take little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SETS_AT_ONCE):
+            yield batch.slice(at, SETS_AT_ONCE)
+
+
 def _sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """row, doc_id, n, key and key2 (a 128-bit hash of the set), and the set itself."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             sets = [shingle_set(t.as_py(), shingle_words).tobytes() for t in batch.column(2).cast(pa.binary())]
             keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
@@ -69,7 +77,7 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
     """How many sets hold shingles of each of 2^20 hash classes: 4 MB, whatever the input."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
+        for batch in _few(batches):
             tokens = np.concatenate([np.empty(0, np.uint64), *_tokens(batch.column(0))])
             total += np.bincount((tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
         parts = total.reshape(-1, COUNTERS_PER_ROW)
@@ -91,7 +99,7 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
 def _rarest(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """Each set's rarest shingles, so many that similar sets have one in common: (token, key)."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             found, sizes = [np.empty(0, np.uint64)], []
             for tokens in _tokens(batch.column(1)):
                 n = len(tokens) - -(-len(tokens) * percent // 100) + 1 if len(tokens) else 0
@@ -111,7 +119,7 @@ def parity_bits(tokens: np.ndarray) -> bytes:
 
 def _bitmaps(sets: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(list(map(parity_bits, _tokens(batch.column(2)))), pa.binary())],
                                              ["key", "n", "bits"])
     return sets.where("n > 0").select("key", "n", "tokens").mapInArrow(scan, "key long, n long, bits binary").dropDuplicates(["key"])
