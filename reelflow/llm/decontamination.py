@@ -98,8 +98,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window; documents without an id stay."""
-    return without(docs, benchmark_hits(docs, items, window_words).where("n_hit > 0"))
+    """``docs`` without the documents that hold a benchmark window."""
+    return without(docs, lambda rows: benchmark_hits(rows, items, window_words).where("n_hit > 0"))
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Small helpers shared by the text jobs: written intermediate tables and removal of documents by id."""
+"""Small helpers shared by the text jobs: written intermediate tables and removal of documents."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelflow.session import new_run_dir
@@ -19,10 +21,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` less the rows whose ``key`` occurs in ``dropped``; rows with a null key stay."""
-    gone = written(dropped.select(F.col(key).alias("_gone")).where("_gone IS NOT NULL").distinct(), "dropped-ids")
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+def without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less the rows that ``dropped`` names.
+
+    ``dropped`` gets the documents with a doc_id of their own for every row and
+    returns those ids, so rows that share an id, or have none, are judged one by one.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    gone = written(dropped(rows.withColumn("doc_id", F.col("_row")).drop("_row")).select(F.col("doc_id").alias("_row")), "dropped-rows")
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def text_of(name: str = "text") -> Column:
