@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.llm import decontamination, language, mixing, simhash
 from reelflow.llm.digest_index import DigestIndex
@@ -13,19 +13,27 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; the model learns from the labelled ones among them."""
-    found = language.identify(docs, language.fit(docs))
-    return without(docs, found.where((found["lang_pred"] == language.UNDETERMINED) | (found["score"] < LEAST_LANGUAGE_SCORE)))
+    """Documents whose language is recognised; the model learns from the labelled ones among them.
+
+    Without any label there is nothing to recognise languages by, and all documents stay.
+    """
+    def unknown(rows: DataFrame) -> DataFrame:
+        model = language.fit(rows)
+        if model is None:
+            return rows.limit(0)
+        return language.identify(rows, model).where(
+            (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    return without(docs, unknown)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, decided on a digest index of its own."""
-    return without(docs, DigestIndex(spark, new_run_dir(spark, "digest-index")).add(docs).where("NOT kept"))
+    return without(docs, lambda rows: DigestIndex(spark, new_run_dir(spark, "digest-index")).add(rows).where("NOT kept"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    return without(docs, lambda rows: simhash.near_duplicates(rows).where("doc_id <> component_id"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
