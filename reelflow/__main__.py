@@ -15,7 +15,7 @@ import datetime as dt
 import inspect
 import sys
 
-from .plans import messages, metrics, publishing, repairs, rollups, streams, tables
+from .plans import lookups, messages, metrics, periods, publishing, repairs, rollups, streams, tables
 from .session import build_session
 
 JOB_MODULES = [metrics, rollups, messages, tables, streams, publishing, repairs]

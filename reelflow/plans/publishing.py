@@ -18,7 +18,7 @@ from ..sources import requests as R
 from ..sources.event_table import EventTable
 from ..sources.states import StateStore
 from ..sources.tables import read_source, write_partitioned
-from ..sources.topic import KafkaTopic, TopicFolder
+from ..sources.topic import KafkaTopic, RepeatableTopic, TopicFolder
 from ..streaming.ingest import IngestTables, classify, start_ingest
 from ..streaming.sources import table_stream
 from .messages import ENRICH_REQUESTS_SQL, JSON_STORED_EVENTS_SQL
@@ -97,6 +97,24 @@ def publish_event_requests(spark: SparkSession, source_dir: str) -> DataFrame:
                             TopicFolder(f"{root}/topic"), f"{root}/rejects")
 
 
+def publish_numbered(spark: SparkSession, requests: DataFrame, topic: RepeatableTopic, rejects_path: str, publish_no: int,
+                     schema_id: int = S.WIRE_SCHEMA_ID) -> DataFrame:
+    """Publish requests so that the same call can be repeated after any failure.
+
+    Rejected requests are written with a reason, once however often the call is
+    repeated.  Returns a receipt per accepted request that names the stored
+    message: request_id, event_id, user_id, topic_partition, msg_offset.
+    """
+    classified = R.classify_requests(requests)
+    accepted = classified.where(F.col("accepted"))
+    topic.publish(spark, _request_messages(accepted, schema_id), "user_id", ["received_at", "request_id", "batch_pos"], publish_no)
+    write_partitioned(R.rejection_rows(classified).withColumn("publish_no", F.lit(int(publish_no)).cast("long")), rejects_path, ["publish_no"])
+    stored = M.classify_avro_messages(topic.read(spark).where(F.col("publish_no") == publish_no)).select(
+        "event_id", "topic_partition", "msg_offset")
+    return R.enrich(accepted).select("request_id", "event_id", "user_id").distinct().join(stored, "event_id").select(
+        "request_id", "event_id", "user_id", "topic_partition", "msg_offset")
+
+
 def publish_requests_to_broker(spark: SparkSession, source_dir: str, bootstrap_servers: str | None = None,
                                topic: str = "events", rejects_path: str | None = None) -> DataFrame:
     """Send accepted requests to a Kafka topic, each user's messages in the order received.

@@ -64,7 +64,7 @@ class EventTable:
             rows = (rows.withColumn("_tie", F.monotonically_increasing_id())
                     .repartitionByRange(*CLUSTER_COLUMNS, "_tie").drop("_tie"))
         rows = rows.sortWithinPartitions(*CLUSTER_COLUMNS)
-        write_partitioned(rows, self.path, self.partition_columns)
+        write_partitioned(rows, self.path, self.partition_columns, bloom_filter="event_id")
 
     def read(self, spark: SparkSession, extra: T.StructType | None = None) -> DataFrame:
         schema = self.schema if extra is None else T.StructType(

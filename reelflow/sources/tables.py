@@ -56,14 +56,21 @@ def read_metrics_source(spark: SparkSession, path: str) -> DataFrame:
         F.from_utc_timestamp(ntz.cast("timestamp"), F.current_timezone()).alias("computed_at"))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "overwrite",
+                      bloom_filter: str | None = None) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
     With ``mode='overwrite'`` only the partitions present in ``df`` are
     replaced (dynamic partition overwrite); others are left as they are.
+    ``bloom_filter`` names a column of random ids: an equality filter on it then
+    skips row groups without the value.  Such a column has no use for a dictionary.
     """
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    if bloom_filter:
+        writer = (writer.option(f"parquet.bloom.filter.enabled#{bloom_filter}", "true")
+                  .option("parquet.bloom.filter.adaptive.enabled", "true")  # sized by the values written
+                  .option(f"parquet.enable.dictionary#{bloom_filter}", "false"))
+    writer.partitionBy(*partition_cols).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -3,7 +3,7 @@ the small tables and on the odd tables (nulls, repeats, odd spellings)."""
 
 import pytest
 
-from reelflow.plans import messages, metrics, publishing, rollups, streams, tables
+from reelflow.plans import lookups, messages, metrics, periods, publishing, rollups, streams, tables
 
 from .helpers import duck, rows_of
 
@@ -49,6 +49,9 @@ CASES = [
     (publishing.publish_event_requests, publishing.PUBLISH_EVENT_REQUESTS_SQL),
     (streams.stream_rollup_states, rollups.MOVIE_VIEW_STATES_FROM_EVENTS_SQL),
     (streams.stream_daily_active_users, metrics.DAILY_ACTIVE_USERS_SQL),
+    (lookups.event_id_index, lookups.EVENT_ID_INDEX_SQL),
+    (lookups.find_landed_event, lookups.FIND_LANDED_EVENT_SQL),
+    (periods.period_report, periods.PERIOD_REPORT_SQL),
 ]
 
 
