@@ -140,7 +140,7 @@ def convert(captures: DataFrame, path: str, rank: Column, least_revisit_bytes: i
     records = records.join(revisits, records["record_id"] == revisits["revisit_id"], "left")
     again = F.col("revisit_id").isNotNull()
     block = F.when(again, F.col("http_head")).otherwise(F.concat("http_head", F.col("payload").cast("string")))
-    stamp = F.date_format(F.to_timestamp("captured", "yyyyMMddHHmmss"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    stamp = F.date_format(F.try_to_timestamp("captured", F.lit("yyyyMMddHHmmss")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
     def field(label: str, value: Column | str, when: Column | None = None) -> Column:
         line = F.concat(F.lit(f"{label}: "), value, F.lit(CRLF))

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelflow.llm.tables import text_of, written
+from reelflow.sources.tables import path_exists
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -20,11 +21,18 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 class DigestIndex:
     """Digests of every text seen so far, at ``path``; opening an existing path continues that index.
 
-    ``buckets`` is fixed when the index is created.  Size it so that one bucket
-    of the final index (about 50 bytes a distinct text) fits in a task.
+    ``buckets`` is fixed when the index is created and kept beside it; opening
+    it with another number is refused, because texts would be looked up in the
+    wrong buckets.  Size it so that one bucket of the final index (about 50
+    bytes a distinct text) fits in a task.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        settings = f"{path.rstrip('/')}-settings"
+        if not path_exists(spark, settings):
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(settings)
+        elif (made_with := spark.read.parquet(settings).first()[0]) != buckets:
+            raise ValueError(f"the index at {path} has {made_with} buckets, not {buckets}")
         self.spark = spark
         self.buckets = buckets
         self.name = f"digest_index_{hashlib.md5(path.encode()).hexdigest()[:16]}"

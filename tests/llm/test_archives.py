@@ -67,3 +67,11 @@ def test_round_trip_with_revisits(spark):
 def test_small_payloads_are_always_stored(spark):
     _, found = converted(spark, least=5)
     assert {r.record_type for r in found.values()} == {"response"}
+
+
+@pytest.mark.parametrize("date", ["00000000000000", "200109090146", "", "20019999999999"])
+def test_unusable_dates_do_not_stop_the_conversion(spark, date):
+    rows = [("a", *c) for c in archives.captures_in(arc(1, [(b"u", b"text")]))]
+    out = new_run_dir(spark, "warc")
+    archives.convert(spark.createDataFrame(rows, archives.CAPTURES).withColumn("captured", F.lit(date)), out, F.lit(1))
+    assert [(r.url, r.captured, r.payload_bytes) for r in archives.read_warc(spark, out).collect()] == [("u", "1970-01-01T00:00:00Z", 4)]

@@ -2,6 +2,7 @@ import hashlib
 import re
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelflow.llm.digest_index import DigestIndex
@@ -53,3 +54,10 @@ def test_null_ids_and_empty_table(spark):
     found = decisions(DigestIndex(spark, new_run_dir(spark, "index"), buckets=2).add(docs))
     assert found[None][:3] == (3, 2, False) and found[3][:3] == (3, 2, True)
     assert DigestIndex(spark, new_run_dir(spark, "index"), buckets=2).add(docs.limit(0)).count() == 0
+
+
+def test_another_bucket_count_is_refused(spark):
+    path = new_run_dir(spark, "index")
+    DigestIndex(spark, path, buckets=4)
+    with pytest.raises(ValueError, match="has 4 buckets, not 8"):
+        DigestIndex(spark, path, buckets=8)
