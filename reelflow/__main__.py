@@ -18,7 +18,7 @@ import sys
 from .plans import lookups, messages, metrics, periods, publishing, repairs, rollups, streams, tables
 from .session import build_session
 
-JOB_MODULES = [metrics, rollups, messages, tables, streams, publishing, repairs]
+JOB_MODULES = [metrics, rollups, messages, tables, streams, publishing, repairs, lookups, periods]
 
 
 def available_jobs() -> dict:
