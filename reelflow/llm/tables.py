@@ -26,8 +26,10 @@ def without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataF
 
     ``dropped`` gets the documents with a doc_id of their own for every row and
     returns those ids, so rows that share an id, or have none, are judged one by one.
+    Rows are numbered in the order they are read, again each time, which saves a
+    copy of all texts; so ``docs`` must be read from files or otherwise have a fixed order.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
     gone = written(dropped(rows.withColumn("doc_id", F.col("_row")).drop("_row")).select(F.col("doc_id").alias("_row")), "dropped-rows")
     return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
