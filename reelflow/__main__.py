@@ -15,10 +15,10 @@ import datetime as dt
 import inspect
 import sys
 
-from .plans import lookups, messages, metrics, periods, publishing, repairs, rollups, streams, tables
+from .plans import lookups, messages, metrics, periods, publishing, repairs, rollups, streams, tables, viewing
 from .session import build_session
 
-JOB_MODULES = [metrics, rollups, messages, tables, streams, publishing, repairs, lookups, periods]
+JOB_MODULES = [metrics, rollups, messages, tables, streams, publishing, repairs, lookups, periods, viewing]
 
 
 def available_jobs() -> dict:

@@ -19,6 +19,7 @@ from ..sources.tables import is_folder, source_path
 from ..streaming import rollups as SR
 from ..streaming.ingest import IngestTables, classify, start_ingest
 from ..streaming.refresh import start_refresh
+from ..streaming.relay import relayed, start_relay
 from ..streaming.sources import table_stream
 from .messages import JSON_STORED_EVENTS_SQL
 from .tables import seeded_metrics_table
@@ -96,3 +97,12 @@ def stream_refresh_metrics(spark: SparkSession, source_dir: str, files_per_batch
     stream = _stream(spark, source_dir, "view_events", S.STORED_EVENT, files_per_batch)
     start_refresh(spark, stream, events, store, metrics, f"{root}/checkpoint").awaitTermination()
     return metrics.read(spark)
+
+
+def relay_avro_as_json(spark: SparkSession, source_dir: str, root: str | None = None,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Pass the Avro topic on as JSON messages; with the ``root`` of an earlier run it goes on from there."""
+    root = root or new_run_dir(spark, "json-relay")
+    messages = _stream(spark, source_dir, "topic_messages", S.AVRO_MESSAGE, files_per_batch)
+    start_relay(messages, root).awaitTermination()
+    return relayed(spark, root).select("topic_partition", "msg_offset", "msg_key", "msg_value")

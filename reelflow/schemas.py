@@ -15,6 +15,8 @@ DEVICE_TYPES = ["MOBILE", "DESKTOP", "TV", "TABLET"]
 
 STARTED = "VIEW_STARTED"
 FINISHED = "VIEW_FINISHED"
+# Types that say where in a movie a viewer is.
+WATCHING = [STARTED, "VIEW_PAUSED", "VIEW_RESUMED", FINISHED]
 
 # Names of the five stored daily metrics, in the order a report writes them.
 METRIC_NAMES = ["dau", "avg_watch_time_seconds", "top_movies", "view_conversion", "retention"]

@@ -3,7 +3,7 @@ the small tables and on the odd tables (nulls, repeats, odd spellings)."""
 
 import pytest
 
-from reelflow.plans import lookups, messages, metrics, periods, publishing, rollups, streams, tables
+from reelflow.plans import lookups, messages, metrics, periods, publishing, rollups, streams, tables, viewing
 
 from .helpers import duck, rows_of
 
@@ -52,6 +52,9 @@ CASES = [
     (lookups.event_id_index, lookups.EVENT_ID_INDEX_SQL),
     (lookups.find_landed_event, lookups.FIND_LANDED_EVENT_SQL),
     (periods.period_report, periods.PERIOD_REPORT_SQL),
+    (viewing.concurrent_views, viewing.CONCURRENT_VIEWS_SQL),
+    (viewing.continue_watching, viewing.CONTINUE_WATCHING_SQL),
+    (viewing.movies_watched_together, viewing.MOVIES_WATCHED_TOGETHER_SQL),
 ]
 
 
