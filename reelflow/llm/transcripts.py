@@ -26,23 +26,27 @@ TURNS = "array<struct<role:string,text:string>>"
 
 
 def observe(line: str, before: str | None) -> tuple[str, ...]:
-    """What the model sees of a line: marker, length class, last character's class, and the line before."""
+    """What the model sees of a line: whether it is marked and how, its length, its end, and the line before."""
     marker = MARKER.match(line)
     end = line.rstrip()[-1:]
-    return ("marker " + marker[1].lower() if marker else "marker", f"length {len(line).bit_length()}",
+    return ("form marked" if marker else "form plain",
+            "marker " + marker[1].lower() if marker else "marker", f"length {len(line).bit_length()}",
             "end " + (end if end and not end.isalnum() else "word" if end else "empty"),
             "first" if before is None else "after blank" if not before.strip() else "after text")
 
 
 @dataclass
 class RoleModel:
-    """Log probabilities; ``states`` are roles, with ``+`` where a line starts a turn."""
+    """Log probabilities; ``states`` are roles, with ``+`` where a line starts a turn.
+
+    A fact that was never seen, such as a new marker, speaks for no state; that
+    the line is marked at all still does.
+    """
 
     states: list[str]
     start: np.ndarray
     step: np.ndarray
     seen: dict[str, np.ndarray]
-    unseen: dict[str, np.ndarray]
     markers: frozenset[str]
 
     def states_of(self, lines: list[str]) -> list[str]:
@@ -56,8 +60,7 @@ class RoleModel:
                 back.append(ways.argmax(axis=0))
                 score = ways.max(axis=0)
             for fact in observe(line, lines[i - 1] if i else None):
-                known = self.seen.get(fact)
-                score = score + (self.unseen[fact.split(" ")[0]] if known is None else known)
+                score = score + self.seen.get(fact, 0.0)
         path = [int(score.argmax())]
         for choice in reversed(back):
             path.append(int(choice[path[-1]]))
@@ -81,7 +84,8 @@ def fit(labelled: DataFrame) -> RoleModel:
     """Count probabilities on rows with ``text`` and ``states``, one state per line of the text.
 
     Rows whose numbers differ are left out.  The counts that reach the driver are
-    bounded by the distinct markers, so give a bounded sample.
+    bounded by the distinct markers, so give a bounded sample.  Without a labelled
+    line the model takes every transcript for one turn of a user.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
@@ -100,9 +104,7 @@ def fit(labelled: DataFrame) -> RoleModel:
 
     rows = labelled.select("text", "states").mapInArrow(count, "kind string, given string, state string, n long").groupBy(
         "kind", "given", "state").sum("n").collect()
-    states = sorted({r["state"] for r in rows})
-    if not states:
-        raise ValueError("no labelled lines to learn from")
+    states = sorted({r["state"] for r in rows}) or ["user"]
     number = {s: i for i, s in enumerate(states)}
     step, start = np.full((len(states), len(states)), 0.1), np.full(len(states), 0.1)
     facts: dict[str, np.ndarray] = defaultdict(lambda: np.full(len(states), 0.1))
@@ -119,8 +121,7 @@ def fit(labelled: DataFrame) -> RoleModel:
                if f.startswith("marker ") and n[begins].sum() > 10 * n[~begins].sum()}
     return RoleModel(
         states, np.log(start / start.sum()), np.log(step / step.sum(axis=1, keepdims=True)),
-        {f: np.log(n / groups[f.split(" ")[0]]) for f, n in facts.items()},
-        {g: np.log(0.1 / n) for g, n in groups.items()}, frozenset(markers))
+        {f: np.log(n / groups[f.split(" ")[0]]) for f, n in facts.items()}, frozenset(markers))
 
 
 def render(turns: list[dict[str, str]]) -> str:

@@ -43,7 +43,7 @@ def test_viterbi_matches_every_path(model):
         total = model.start[path[0]] + sum(model.step[a, b] for a, b in zip(path, path[1:]))
         for i, s in enumerate(path):
             for fact in observe(lines[i], lines[i - 1] if i else None):
-                total += model.seen[fact][s] if fact in model.seen else model.unseen[fact.split(" ")[0]][s]
+                total += model.seen[fact][s] if fact in model.seen else 0
         return total
     best = max(product(range(len(model.states)), repeat=len(lines)), key=chance)
     assert model.states_of(lines) == [model.states[s] for s in best]
@@ -56,8 +56,14 @@ def test_odd_rows(spark, model):
     assert [len(r.turns) for r in found][:3] == [0, 0, 0] and found[0].chat == ""
     assert found[3].chat.count("<|im_end|>") == len(found[3].turns) > 0
     assert parse_transcripts(rows.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        fit(spark.createDataFrame([], "text string, states array<string>"))
+    untrained = fit(spark.createDataFrame([], "text string, states array<string>"))
+    assert untrained.turns("Q: a\nb") == [{"role": "user", "text": "Q: a\nb"}]
+
+
+def test_new_markers_are_understood(spark, model):
+    made = [transcript(2000 + i, ("[Customer] > ", "[Agent] > "), turns=200 if i == 0 else 6) for i in range(50)]
+    found = [(a, b) for text, states, _ in made for a, b in zip(model.states_of(text.splitlines()), states)]
+    assert sum(a == b for a, b in found) > 0.9 * len(found)
 
 
 def test_rendering():
