@@ -106,3 +106,32 @@ def retention(events: DataFrame) -> DataFrame:
         F.count_if(cohort & (F.col("back_7") == 1)).alias("retained_d7"))
     return counts.select("date", ratio(F.col("retained_d1"), F.col("cohort_size")).alias("d1"),
                          ratio(F.col("retained_d7"), F.col("cohort_size")).alias("d7"))
+
+
+def starter_sketches(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One Theta sketch of the starters of every day with any event.
+
+    Sketches of several batches may be stored side by side; copies of an event do not matter.
+    """
+    starter = F.when(is_start(), user_sketch_key(F.col("user_id")))
+    return with_day(events).groupBy("date").agg(F.theta_sketch_agg(starter, lg_k).alias("starters"))
+
+
+def retention_from_sketches(sketches: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """d1 and d7 of every day, estimated from ``starter_sketches`` of any batches, without a row per user.
+
+    Exact while both days have at most 2^lg_k starters.  Beyond that a share s has
+    a standard error of about sqrt(s (1 - s) / 2^lg_k), more where the later day is
+    the larger one; so a very small share is known less well in proportion.
+    """
+    days = sketches.groupBy("date").agg(F.theta_union_agg("starters", lg_k).alias("starters"))
+    # Each day's sketch goes to the days whose return it shows, so one grouping brings all of them together.
+    sent = days.select("starters", "date", F.explode(F.array(*map(F.lit, (0, 1, 7)))).alias("ahead")).select(
+        F.date_sub("date", F.col("ahead")).alias("date"), "ahead", "starters")
+    met = sent.groupBy("date").agg(*(F.max(F.when(F.col("ahead") == n, F.col("starters"))).alias(f"on_{n}") for n in (0, 1, 7)))
+
+    def share(n: int):
+        both = F.theta_sketch_estimate(F.theta_intersection("on_0", f"on_{n}"))
+        return F.coalesce(ratio(both, F.theta_sketch_estimate("on_0")), F.lit(0.0)).alias(f"d{n}")
+
+    return met.where("on_0 IS NOT NULL").select("date", share(1), share(7))

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import rollups
+from ..operators import cohorts, rollups
 from ..session import new_run_dir
 from ..sources.states import StateStore, compact_into
 from ..sources.tables import read_source
+from .metrics import RETENTION_SQL
 
 # Batch id under which a batch backfill writes its states.  Streaming batches
 # use their own non-negative ids, so a backfill never overwrites them.
@@ -202,3 +203,12 @@ def compact_rollup_states(spark: SparkSession, source_dir: str) -> DataFrame:
 COMPACT_ROLLUP_STATES_SQL = """
 SELECT date, movie_id, CAST(sum(views_count) AS BIGINT) AS views_count FROM movie_view_states GROUP BY date, movie_id
 """
+
+
+def retention_from_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-1 and day-7 retention estimated from one sketch of starters per day."""
+    return cohorts.retention_from_sketches(cohorts.starter_sketches(_events(spark, source_dir)))
+
+
+# The sketches are exact for days of at most 262,144 starters.
+RETENTION_FROM_SKETCHES_SQL = RETENTION_SQL

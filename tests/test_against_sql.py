@@ -52,6 +52,7 @@ CASES = [
     (lookups.event_id_index, lookups.EVENT_ID_INDEX_SQL),
     (lookups.find_landed_event, lookups.FIND_LANDED_EVENT_SQL),
     (periods.period_report, periods.PERIOD_REPORT_SQL),
+    (rollups.retention_from_sketches, rollups.RETENTION_FROM_SKETCHES_SQL),
     (viewing.concurrent_views, viewing.CONCURRENT_VIEWS_SQL),
     (viewing.continue_watching, viewing.CONTINUE_WATCHING_SQL),
     (viewing.movies_watched_together, viewing.MOVIES_WATCHED_TOGETHER_SQL),
