@@ -62,8 +62,7 @@ def varint_bytes(zz: Column) -> Column:
 
 def string_bytes(s: Column) -> Column:
     """Avro string: varint byte length, then the UTF-8 bytes as they are."""
-    raw = F.encode(s, "UTF-8")
-    return F.concat(varint_bytes(zigzag(F.octet_length(raw))), raw)
+    return F.concat(varint_bytes(zigzag(F.octet_length(s))), s.cast("binary"))
 
 
 def enum_index(value: Column, symbols: list[str]) -> Column:

@@ -154,5 +154,7 @@ def avro_value(schema_id: int = S.WIRE_SCHEMA_ID, timestamp_text: Column | None
 
 def encode_avro_messages(events: DataFrame, schema_id: int = S.WIRE_SCHEMA_ID) -> DataFrame:
     """(msg_key, msg_value) for every encodable stored event; repeats give repeated messages."""
-    return events.where(encodable(events)).select(
-        F.encode(F.col("user_id"), "UTF-8").alias("msg_key"), avro_value(schema_id).alias("msg_value"))
+    # The time text is a column of its own, since the encoding refers to it more than once.
+    timed = events.where(encodable(events)).withColumn("_time", utc_iso_text(F.col("timestamp"), False))
+    return timed.select(F.col("user_id").cast("binary").alias("msg_key"),
+                        avro_value(schema_id, F.col("_time")).alias("msg_value"))
