@@ -8,7 +8,9 @@ from reelflow.llm.tables import written
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("low"))
+    """Each node's smallest neighbour, written out: the join that follows then
+    shuffles the links themselves, and Spark splits a node that very many of them share."""
+    return written(edges.groupBy("a").agg(F.min("b").alias("low")), "lowest-neighbours")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW
     give repeated results.
     """
     windows = written(benchmark_windows(items, window_words), "benchmark-windows")
-    size, count = windows.agg(F.sum(F.length("window") + 64), F.count("*")).first()
+    listed = F.aggregate("items", F.lit(0).cast("long"), lambda size, item: size + F.octet_length(item) + 16)
+    size = windows.agg(F.sum(F.octet_length("window") + listed + 64)).first()[0]
     lengths = sorted(r[0] for r in windows.select(F.least("n", F.lit(KEY_WORDS))).distinct().collect())
     empty = windows.sparkSession.range(1).select(
         F.lit("").alias("window"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"),

@@ -97,13 +97,16 @@ def largest(rows: DataFrame, key: str, k: int) -> Column:
 
 def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.8, target_docs: int = 20_000,
              seed: int = 29) -> DataFrame:
-    """One row per document: doc_id, log_weight (per token) and kept.
+    """One row per document: doc_id, log_weight and kept.
 
     ``target_ids`` names good documents by doc_id; about ``target_docs`` of
     them, chosen by hash, fit the target model, and every document the corpus
-    model.  ``share`` of all rows are kept.  The weight is the log ratio per
-    feature times the square root of their number, so that length alone does not decide.
-    Null and empty texts weigh 0; ties with the last kept row stay.
+    model.  ``share`` of all rows are kept.  The weight is the log ratio of the
+    text's likelihoods under the two models, summed over all its features, so
+    long texts are weighed with more certainty than short ones: raise ``share``
+    to keep more of those that lean only slightly away from the target.
+    Null and empty texts weigh 0; ties with the last kept row stay.  A token that
+    crosses a border between blocks of 1,048,576 characters counts as two.
     """
     ids = target_ids.select(F.col("doc_id").alias("_target")).where("_target IS NOT NULL").distinct()
     n = ids.count()
@@ -120,11 +123,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.8, target_
         for batch in batches:
             weights = np.zeros(len(batch))
             for i, text in enumerate(batch.column(1)):
-                total = count = 0
-                for found in features.of(text.as_py()):
-                    total += ratio[found].sum()
-                    count += len(found)
-                weights[i] = total / max(count, 1) ** 0.5
+                weights[i] = sum(ratio[found].sum() for found in features.of(text.as_py()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(weights)],
                                              ["doc_id", "mark", "log_weight"])
 

@@ -1,5 +1,9 @@
+import math
 import random
+import re
+from collections import Counter
 
+import xxhash
 from pyspark.sql import functions as F
 
 from reelflow.llm.resampling import Features, largest, resample
@@ -40,6 +44,24 @@ def test_draw_follows_the_weights_only_in_part(spark):
     assert drawn[0] == drawn[1] != drawn[2] and len(drawn[0]) == 200
 
 
+def test_weights_are_the_log_ratio_of_both_likelihoods(spark):
+    texts = [prose(i, 5 + i % 40) for i in range(60)] + ["", "one", "one"]
+    rows = {r.doc_id: r.log_weight for r in resample(documents(spark, texts), documents(spark, texts[:25])).collect()}
+
+    def features(text):
+        hashes = [xxhash.xxh64_intdigest(t) for t in re.findall(r"\w+|[^\w\s]+", text)]
+        pairs = [(a * 0x9E3779B97F4A7C15 + b) % 2**64 for a, b in zip(hashes, hashes[1:])]
+        return [h >> 48 for h in hashes + pairs]
+
+    corpus, target = Counter(f for t in texts for f in features(t)), Counter(f for t in texts[:25] for f in features(t))
+    for i, text in enumerate(texts):
+        weight = 0.0
+        for f in features(text):
+            base = (corpus[f] + 1) / (corpus.total() + 2**16)
+            weight += math.log((target[f] + 1000 * base) / (target.total() + 1000) / base)
+        assert math.isclose(rows[i], weight, rel_tol=1e-9, abs_tol=1e-9)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", "a", "a"])
     none = docs.select("doc_id").limit(0)
