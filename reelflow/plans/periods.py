@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ..operators import periods as P
 from ..operators import rollups
+from ..operators.daily import with_day
 from ..session import new_run_dir
+from ..sources.sketch_states import UserSpans
 from ..sources.states import StateStore
 from ..sources.tables import read_source
 from ..sources.user_bitmaps import UserBitmaps
@@ -76,3 +78,21 @@ SELECT first_date, last_date, processed, active_users, avg_watch_time_seconds, v
   coalesce(retention, 0.0) AS retention, coalesce(top_movies, '') AS top_movies
 FROM totals LEFT JOIN kept USING (first_date, last_date) LEFT JOIN top USING (first_date, last_date)
 """
+
+
+def rolling_active_users(spark: SparkSession, source_dir: str, lengths: tuple[int, ...] = (7, 28, 90, 365)) -> DataFrame:
+    """Distinct users of the week, four weeks, quarter and year up to every day, from a tree of sketches."""
+    events = read_source(spark, source_dir, "view_events")
+    spans = UserSpans(new_run_dir(spark, "user-spans"))
+    spans.add(events, 0)
+    return spans.count(spark, P.trailing_periods(with_day(events).where("date IS NOT NULL").select("date").distinct(), lengths))
+
+
+# The sketches are exact for periods of at most 16,384 users.
+ROLLING_ACTIVE_USERS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, CAST(timezone('UTC', "timestamp") AS DATE) AS date FROM view_events),
+p AS (SELECT DISTINCT CAST(date - n + 1 AS DATE) AS first_date, date AS last_date
+      FROM (SELECT DISTINCT date FROM e), (VALUES (7), (28), (90), (365)) AS lengths(n))
+SELECT first_date, last_date, count(DISTINCT user_id) AS active_users
+FROM p JOIN e ON e.date BETWEEN first_date AND last_date GROUP BY first_date, last_date
+"""

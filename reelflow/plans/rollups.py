@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ..operators import cohorts, rollups
 from ..session import new_run_dir
+from ..sources.sketch_states import MovieSketches
 from ..sources.states import StateStore, compact_into
 from ..sources.tables import read_source
-from .metrics import RETENTION_SQL
+from .metrics import RETENTION_SQL, TOP_MOVIES_SQL
 
 # Batch id under which a batch backfill writes its states.  Streaming batches
 # use their own non-negative ids, so a backfill never overwrites them.
@@ -212,3 +213,14 @@ def retention_from_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # The sketches are exact for days of at most 262,144 starters.
 RETENTION_FROM_SKETCHES_SQL = RETENTION_SQL
+
+
+def top_movies_from_sketches(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The most started movies of each day: sketches name the candidates, and only those are counted."""
+    events = _events(spark, source_dir)
+    sketches = MovieSketches(new_run_dir(spark, "movie-sketches"))
+    sketches.add(events, 0)
+    return sketches.top_movies(events, k).drop("from_sketch")
+
+
+TOP_MOVIES_FROM_SKETCHES_SQL = TOP_MOVIES_SQL

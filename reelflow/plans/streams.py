@@ -106,3 +106,20 @@ def relay_avro_as_json(spark: SparkSession, source_dir: str, root: str | None =
     messages = _stream(spark, source_dir, "topic_messages", S.AVRO_MESSAGE, files_per_batch)
     start_relay(messages, root).awaitTermination()
     return relayed(spark, root).select("topic_partition", "msg_offset", "msg_key", "msg_value")
+
+
+def stream_day_figures(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Processed events, average watch time and conversion of each day; the stream rewrites only days with new events."""
+    root = new_run_dir(spark, "day-totals")
+    events = _stream(spark, source_dir, "view_events", S.STORED_EVENT, files_per_batch)
+    SR.start_day_totals(events, f"{root}/totals", f"{root}/checkpoint").awaitTermination()
+    return SR.day_figures(spark, f"{root}/totals")
+
+
+STREAM_DAY_FIGURES_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS date, count(*) AS processed,
+  coalesce(avg(progress_seconds) FILTER (event_type = 'VIEW_FINISHED'), 0.0) AS avg_watch_time_seconds,
+  coalesce(count(*) FILTER (event_type = 'VIEW_FINISHED') / nullif(count(*) FILTER (event_type = 'VIEW_STARTED'), 0), 0.0)
+    AS view_conversion
+FROM view_events GROUP BY 1
+"""

@@ -53,6 +53,9 @@ CASES = [
     (lookups.find_landed_event, lookups.FIND_LANDED_EVENT_SQL),
     (periods.period_report, periods.PERIOD_REPORT_SQL),
     (rollups.retention_from_sketches, rollups.RETENTION_FROM_SKETCHES_SQL),
+    (periods.rolling_active_users, periods.ROLLING_ACTIVE_USERS_SQL),
+    (rollups.top_movies_from_sketches, rollups.TOP_MOVIES_FROM_SKETCHES_SQL),
+    (streams.stream_day_figures, streams.STREAM_DAY_FIGURES_SQL),
     (viewing.concurrent_views, viewing.CONCURRENT_VIEWS_SQL),
     (viewing.continue_watching, viewing.CONTINUE_WATCHING_SQL),
     (viewing.movies_watched_together, viewing.MOVIES_WATCHED_TOGETHER_SQL),
